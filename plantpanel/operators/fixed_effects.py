@@ -9,11 +9,13 @@ exactly, without iteration (Frisch-Waugh-Lovell):
 
 1. Aggregate the sample to cells: count ``n_gt`` and sums ``s_gt`` per unit
    and period.  Only this table, a few rows per unit, is reused.
-2. In one aggregation over units, build the T x T normal-equation matrix
+2. Cells are hash-partitioned by unit; each task accumulates its units'
+   share of the T x T normal-equation matrix
    ``A[t,u] = 1(t=u) n_t - sum_g n_gt n_gu / n_g`` and right-hand sides
-   ``r[t] = S_t - sum_g n_gt m_g``, as wide sums of per-unit products (no
-   pairs of rows are ever emitted).  Only these T x T summaries reach the
-   driver, which solves ``A gamma = r`` by least squares.
+   ``r[t] = S_t - sum_g n_gt m_g`` with NumPy (a dense matrix product per
+   partition, never pairs of rows), and a grouped sum adds the partitions.
+   Only these T x T summaries reach the driver, which solves
+   ``A gamma = r`` by least squares.
 3. Unit effects ``alpha_g = m_g - sum_t n_gt gamma_t / n_g`` and residuals
    ``z - alpha_g - gamma_t`` are computed back in Spark with a join to the
    unit table and a broadcast of the period table.
@@ -28,9 +30,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
-from typing import Sequence
+from typing import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,6 +124,51 @@ def _key(row, by) -> tuple:
     return tuple(row[b] for b in by)
 
 
+def _partial_system(by: list[str], m: int):
+    """Per partition of cells (all cells of a unit together): partial sums of the T x T system.
+
+    Emits long rows ``by, kind, i, j, v``: ``q`` = sum_g n_gi n_gj / n_g,
+    ``p`` = sum_g n_gi s_g(j) / n_g, ``n`` = n_i, ``s`` = S_i(j).  Periods are
+    emitted by value, so no period index is needed up front.
+    """
+    cols = [*by, "kind", "i", "j", "v"]
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
+        for key, grp in groups:
+            key = key if isinstance(key, tuple) else (key,)
+            units, unit_index = pd.factorize(grp["_u"], use_na_sentinel=False)
+            t_codes, t_values = pd.factorize(grp["_t"], use_na_sentinel=False)
+            if len(t_values) > MAX_PERIODS:
+                raise ValueError(f"more than {MAX_PERIODS} periods in one two-way fit")
+            n = grp["_n"].to_numpy(dtype="float64")
+            s = grp[[f"_s{i}" for i in range(m)]].to_numpy(dtype="float64")
+            w = np.zeros((len(unit_index), len(t_values)))
+            np.add.at(w, (units, t_codes), n)
+            sg = np.zeros((len(unit_index), m))
+            np.add.at(sg, units, s)
+            wd = w / w.sum(axis=1)[:, None]
+            q = wd.T @ w
+            p = wd.T @ sg
+            st = np.zeros((len(t_values), m))
+            np.add.at(st, t_codes, s)
+            nt = w.sum(axis=0)
+            tv = list(t_values)
+            out = []
+            for a, ta in enumerate(tv):
+                out += [(*key, "q", ta, tb, q[a, b]) for b, tb in enumerate(tv)]
+                out += [(*key, "p", ta, j, p[a, j]) for j in range(m)]
+                out += [(*key, "s", ta, j, st[a, j]) for j in range(m)]
+                out.append((*key, "n", ta, 0, nt[a]))
+            yield pd.DataFrame(out, columns=cols)
+
+    return partial
+
+
 def two_way_effects(sample: DataFrame, by: list[str], m: int) -> TwoWayEffects:
     """Solve for unit and period effects of ``_v0.._v{m-1}`` in a prepared sample."""
     spark = sample.sparkSession
@@ -129,61 +177,55 @@ def two_way_effects(sample: DataFrame, by: list[str], m: int) -> TwoWayEffects:
     )
     cells = cut_lineage(cells)
 
-    periods = sorted(r[0] for r in cells.select("_t").distinct().collect())
-    if len(periods) > MAX_PERIODS:
-        raise ValueError(
-            f"{len(periods)} periods: the exact two-way solver is meant for at most "
-            f"{MAX_PERIODS} periods"
-        )
-    n_t = len(periods)
-
-    # Per unit: counts by period and sums of each variable.
-    unit_cols = [F.sum("_n").alias("_ng")]
-    unit_cols += [F.sum(f"_s{i}").alias(f"_sg{i}") for i in range(m)]
-    unit_cols += [
-        F.sum(F.when(F.col("_t") == F.lit(p), F.col("_n")).otherwise(F.lit(0))).alias(f"_c{j}")
-        for j, p in enumerate(periods)
-    ]
-    units = cells.groupBy(*by, "_u").agg(*unit_cols)
-
-    # Sum over units of n_gt n_gu / n_g (upper triangle) and n_gt m_g.
-    quad = [
-        F.sum(F.col(f"_c{i}") * F.col(f"_c{j}") / F.col("_ng")).alias(f"_q{i}_{j}")
-        for i in range(n_t)
-        for j in range(i, n_t)
-    ]
-    lin = [
-        F.sum(F.col(f"_c{j}") * F.col(f"_sg{i}") / F.col("_ng")).alias(f"_p{i}_{j}")
-        for i in range(m)
-        for j in range(n_t)
-    ]
-    system_rows = {_key(r, by): r for r in units.groupBy(*by).agg(*quad, *lin).collect()}
-    period_rows = cells.groupBy(*by, "_t").agg(
-        F.sum("_n").alias("_nt"), *[F.sum(f"_s{i}").alias(f"_S{i}") for i in range(m)]
-    ).collect()
-
-    index = {p: j for j, p in enumerate(periods)}
-    totals: dict[tuple, dict] = {}
-    for r in period_rows:
-        totals.setdefault(_key(r, by), {})[index[r["_t"]]] = r
+    t_type = sample.schema["_t"].dataType
+    system_schema = T.StructType(
+        [T.StructField(b, sample.schema[b].dataType, True) for b in by]
+        + [
+            T.StructField("kind", T.StringType()),
+            T.StructField("i", t_type),
+            T.StructField("j", t_type),
+            T.StructField("v", T.DoubleType()),
+        ]
+    )
+    if not isinstance(t_type, T.IntegralType):
+        raise TypeError(f"periods must be integers, got {t_type.simpleString()}")
+    partials = (
+        cells.repartition(*by, "_u")
+        .mapInPandas(_partial_system(by, m), system_schema)
+        .groupBy(*by, "kind", "i", "j")
+        .agg(F.sum("v").alias("v"))
+        .collect()
+    )
+
+    systems: dict[tuple, dict] = {}
+    for r in partials:
+        systems.setdefault(_key(r, by), []).append(r)
 
     gamma_rows = []
     n_periods = {}
-    for key, sys_row in system_rows.items():
-        a = np.zeros((n_t, n_t))
-        for i in range(n_t):
-            for j in range(i, n_t):
-                a[i, j] = a[j, i] = -float(sys_row[f"_q{i}_{j}"] or 0.0)
+    periods_all: set = set()
+    for key, entries in systems.items():
+        periods = sorted({r["i"] for r in entries if r["kind"] == "n"})
+        periods_all.update(periods)
+        index = {p_: a for a, p_ in enumerate(periods)}
+        n_t = len(periods)
+        a_mat = np.zeros((n_t, n_t))
         rhs = np.zeros((n_t, m))
-        present = totals.get(key, {})
-        for j, r in present.items():
-            a[j, j] += float(r["_nt"])
-            for i in range(m):
-                rhs[j, i] = float(r[f"_S{i}"] or 0.0) - float(sys_row[f"_p{i}_{j}"] or 0.0)
-        gam = np.linalg.lstsq(a, rhs, rcond=1e-11)[0] if n_t else np.zeros((0, m))
-        n_periods[key] = len(present)
-        for j in sorted(present):
-            gamma_rows.append((*key, periods[j], *[float(g) for g in gam[j]]))
+        for r in entries:
+            kind, i = r["kind"], index[r["i"]]
+            if kind == "q":
+                a_mat[i, index[r["j"]]] -= r["v"]
+            elif kind == "n":
+                a_mat[i, i] += r["v"]
+            elif kind == "s":
+                rhs[i, int(r["j"])] += r["v"]
+            else:
+                rhs[i, int(r["j"])] -= r["v"]
+        gam = np.linalg.lstsq(a_mat, rhs, rcond=1e-11)[0] if n_t else np.zeros((0, m))
+        n_periods[key] = n_t
+        for a, p_ in enumerate(periods):
+            gamma_rows.append((*key, p_, *[float(g) for g in gam[a]]))
+    periods = sorted(periods_all)
 
     by_fields = [sample.schema[b] for b in by]
     gamma_schema = T.StructType(

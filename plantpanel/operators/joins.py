@@ -177,4 +177,7 @@ def join_on_columns(
     cond = [
         left[k].eqNullSafe(r[tmp[k]]) if k in safe else left[k] == r[tmp[k]] for k in keys
     ]
-    return left.join(r, on=cond, how=how).drop(*[r[t] for t in tmp.values()])
+    joined = left.join(r, on=cond, how=how)
+    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
+        return joined
+    return joined.drop(*[r[t] for t in tmp.values()])
