@@ -40,8 +40,8 @@ MARKER_SCHEMA = T.StructType(
 
 
 def new_id() -> str:
-    """A time-ordered unique id."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+    """A unique id that sorts by creation time (nanoseconds, then a random suffix)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 @dataclass

@@ -81,13 +81,27 @@ def _stata_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def mounted_path(uri: str) -> tuple[str, str]:
+    """(local path for Python workers, URI for Spark) of a folder on a mounted file system."""
+    if uri.startswith("file:"):
+        local = "/" + uri[len("file:"):].lstrip("/")
+        return local, "file:" + local
+    if "://" in uri:
+        raise ValueError(
+            f"Stata shards are written by Python workers and need a mounted path, not {uri}"
+        )
+    return uri, uri
+
+
 def _shard_writer(folder: str, shard_bytes: int):
+    local, uri = mounted_path(folder)
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        os.makedirs(folder, exist_ok=True)
+        os.makedirs(local, exist_ok=True)
         written = []
         pending: list[pd.DataFrame] = []
         pending_bytes = 0
@@ -98,8 +112,8 @@ def _shard_writer(folder: str, shard_bytes: int):
                 return
             frame = _stata_frame(pd.concat(pending, ignore_index=True))
             name = f"part-{part:05d}-{uuid.uuid4().hex}.dta"
-            frame.to_stata(os.path.join(folder, name), write_index=False, version=STATA_VERSION)
-            written.append((os.path.join(folder, name), len(frame)))
+            frame.to_stata(os.path.join(local, name), write_index=False, version=STATA_VERSION)
+            written.append((f"{uri.rstrip('/')}/{name}", len(frame)))
             pending, pending_bytes = [], 0
 
         for pdf in batches:
