@@ -8,6 +8,7 @@ from plantpanel.functions.codes import (
     format_code,
     integer_text,
     pad_keep_right,
+    with_canonical_code,
     zero_fill,
 )
 from plantpanel.functions.numbers import log_index, parse_number, post_indicator
@@ -37,5 +38,6 @@ __all__ = [
     "post_indicator",
     "strip_outer_ws",
     "strip_spaces",
+    "with_canonical_code",
     "zero_fill",
 ]

@@ -7,7 +7,7 @@ built-in column expression: no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpanel.functions.text import _col, strip_outer_ws, strip_spaces
@@ -20,24 +20,51 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _EXACT_DECIMAL = "decimal(38,18)"
 
 
+# A whole number written with optional '+', leading zeros and a zero fraction;
+# groups: the minus sign and the significant digits.
+_PLAIN_INTEGER = r"^\+?(-?)0*([0-9]+)(?:\.0*)?$"
+
+
+def _canonical_from_stripped(s: Column, what: str) -> Column:
+    """Canonical form of an already stripped code (see ``canonical_code``)."""
+    # '-0' and '-000' read as zero, which has no sign.
+    plain = F.regexp_replace(F.regexp_replace(s, _PLAIN_INTEGER, "$1$2"), "^-0$", "0")
+    d = s.try_cast(_EXACT_DECIMAL)
+    exact = (
+        F.when(d.isNull(), F.lit(None).cast("string"))
+        .when(d == F.floor(d), d.cast("decimal(38,0)").cast("string"))
+        .otherwise(F.raise_error(F.concat(F.lit(f"fractional {what}: '"), s, F.lit("'"))))
+    )
+    return (
+        F.when(s.rlike(_PLAIN_INTEGER), plain)
+        .when(s.rlike(DECIMAL_PATTERN), exact)
+        .otherwise(F.lit(None).cast("string"))
+    )
+
+
 def canonical_code(c: Column | str, what: str = "code") -> Column:
     """Canonical integer spelling of a code: '007', '7.0', ' 7 ', '1e3' -> '7', '7', '7', '1000'.
 
     Outer whitespace is removed first.  Text that is not a decimal number,
     empty text and NULL give NULL.  A number with a fractional part fails the
     job, because silently truncating it would merge two different plants.
+    Plain integers are handled with string operations; only exponents and
+    fractions go through exact decimal arithmetic.  On large tables prefer
+    ``with_canonical_code``, which evaluates the trimmed text once per row.
     """
-    s = strip_outer_ws(_col(c))
-    is_number = s.rlike(DECIMAL_PATTERN)
-    d = F.when(is_number, s.try_cast(_EXACT_DECIMAL))
-    integral = d == F.floor(d)
-    return (
-        F.when(d.isNull(), F.lit(None).cast("string"))
-        .when(integral, d.cast("decimal(38,0)").cast("string"))
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"fractional {what}: '"), s, F.lit("'")))
-        )
-    )
+    return _canonical_from_stripped(strip_outer_ws(_col(c)), what)
+
+
+def with_canonical_code(df: DataFrame, column: str, out: str | None = None, what: str = "code") -> DataFrame:
+    """``df`` with ``out`` (default: ``column`` itself) replaced by the canonical code.
+
+    The trimmed text is computed in its own projection, which Catalyst keeps
+    separate because the next one references it several times, so the
+    whitespace regex runs once per row.
+    """
+    tmp = f"__stripped_{column}"
+    staged = df.withColumn(tmp, strip_outer_ws(F.col(column)))
+    return staged.withColumn(out or column, _canonical_from_stripped(F.col(tmp), what)).drop(tmp)
 
 
 def zero_fill(c: Column | str, width: int = 5) -> Column:

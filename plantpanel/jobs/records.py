@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpanel.functions.codes import canonical_code, zero_fill
+from plantpanel.functions.codes import canonical_code, with_canonical_code, zero_fill
 from plantpanel.functions.numbers import parse_number
 from plantpanel.functions.text import clean_name, strip_outer_ws
 from plantpanel.operators.audit import approx_distinct_with_null, distinct_with_null
@@ -135,10 +135,7 @@ def unmatched_generation_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _canonical_codes(raw: RawTables) -> list[tuple[str, DataFrame]]:
-    return [
-        (name, df.select(canonical_code("code", "plant code").alias("code"), "year"))
-        for name, df in _code_sources(raw)
-    ]
+    return [(name, with_canonical_code(df, "code", what="plant code")) for name, df in _code_sources(raw)]
 
 
 def distinct_plant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,9 +182,8 @@ def plants_without_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def location_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical plant codes held by two or more directory rows."""
     loc = RawTables(spark, tables_dir).plant_locations
-    keyed = loc.select(
-        canonical_code("Plant_Code", "plant code").alias("Plant_Code"),
-        strip_outer_ws("County").alias("County"),
+    keyed = with_canonical_code(
+        loc.select("Plant_Code", strip_outer_ws("County").alias("County")), "Plant_Code", what="plant code"
     )
     return (
         keyed.groupBy("Plant_Code")
@@ -225,7 +221,7 @@ def capacity_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cap = RawTables(spark, tables_dir).capacity_records.select(*geocoding.CAPACITY_COLUMNS)
     per_row = cap.groupBy(*cap.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = per_row.withColumn("_code", canonical_code("facilid", "plant code"))
+    keyed = with_canonical_code(per_row, "facilid", "_code", what="plant code")
     return (
         keyed.groupBy(F.col("_code").alias("facilid"), "year")
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
@@ -243,11 +239,10 @@ def generation_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows received at that instant a non-NULL figure, then the greater, wins.
     """
     gen = RawTables(spark, tables_dir).generation_records
-    keyed = gen.select(
-        canonical_code("facilid", "plant code").alias("facilid"),
-        *GENERATION_KEY,
-        "net_generation_mwh",
-        "received_at",
+    keyed = with_canonical_code(
+        gen.select("facilid", *GENERATION_KEY, "net_generation_mwh", "received_at"),
+        "facilid",
+        what="plant code",
     )
     latest = F.max(
         F.struct(

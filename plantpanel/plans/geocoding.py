@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpanel.functions.codes import canonical_code, zero_fill
+from plantpanel.functions.codes import with_canonical_code, zero_fill
 from plantpanel.functions.text import clean_name, strip_outer_ws
 from plantpanel.operators.joins import lookup_join
 
@@ -70,9 +70,11 @@ def directory(plant_locations: DataFrame) -> DataFrame:
     Plant and utility codes are canonical; County and State lose outer
     whitespace; other fields are kept as stored.
     """
-    return plant_locations.select(
-        canonical_code("Plant_Code", "plant code").alias("Plant_Code"),
-        canonical_code("Utility_ID", "utility code").alias("Utility_ID"),
+    coded = with_canonical_code(plant_locations, "Plant_Code", what="plant code")
+    coded = with_canonical_code(coded, "Utility_ID", what="utility code")
+    return coded.select(
+        "Plant_Code",
+        "Utility_ID",
         "Plant_Name",
         "Utility_Name",
         strip_outer_ws("County").alias("County"),
@@ -84,16 +86,8 @@ def directory(plant_locations: DataFrame) -> DataFrame:
 
 def canonical_facts(facts: DataFrame, columns: list[str]) -> DataFrame:
     """Fact rows with a canonical plant code and a trimmed utility code."""
-    return facts.select(
-        *[
-            canonical_code("facilid", "plant code").alias("facilid")
-            if c == "facilid"
-            else strip_outer_ws("utilid").alias("utilid")
-            if c == "utilid"
-            else F.col(c)
-            for c in columns
-        ]
-    )
+    trimmed = [strip_outer_ws("utilid").alias("utilid") if c == "utilid" else F.col(c) for c in columns]
+    return with_canonical_code(facts.select(*trimmed), "facilid", what="plant code")
 
 
 def locate(facts: DataFrame, plant_locations: DataFrame, columns: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,10 +59,15 @@ def _is_app_subfolder(path: str) -> bool:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     Used before a frame is read by several passes, or inside loops, so that a
-    lost executor recomputes from the checkpoint rather than the whole lineage.
+    lost executor recomputes from the written table rather than the whole
+    lineage.  Unlike an RDD checkpoint, the frame is computed once (not once
+    for the action and again for the checkpoint write) and re-read as columns.
+    The tables are kept under ``<work root>/cuts`` for the life of the job.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark).rstrip('/')}/cuts/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
