@@ -252,6 +252,12 @@ def cluster_se_conventions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimation.as_frame(spark, rows, estimation.CONVENTIONS_SCHEMA)
 
 
+def plant_level_did(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plant-level fits of coal, gas and renewable capacity as a side-by-side table."""
+    fit = estimation.fit_plant_level(_frames(spark, tables_dir).plant_level_panel)
+    return estimation.regression_table(spark, fit, PLANT_LEVEL)
+
+
 def singleton_pruned_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of each outcome's plant-level sample left after repeated singleton removal."""
     _, cells, _ = estimation.pruned_sample(_frames(spark, tables_dir).plant_level_panel)

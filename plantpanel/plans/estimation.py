@@ -235,3 +235,58 @@ def _plain(v):
 def as_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
     """A small result table from fitted summaries."""
     return spark.createDataFrame([tuple(_plain(v) for v in r) for r in rows], schema)
+
+
+# --------------------------------------------------------------------------
+# Side-by-side regression table
+# --------------------------------------------------------------------------
+
+# Column titles of the three models, in outcome order.
+MODEL_TITLES = {"cap_coal": "Coal capacity", "cap_ng": "Gas capacity", "cap_re": "Renewable capacity"}
+TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("row_no", T.IntegerType()),
+        T.StructField("VARIABLES", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("cell", T.StringType()),
+    ]
+)
+
+
+def stars(p: float | None) -> str:
+    """Significance stars: *** below 0.01, ** below 0.05, * below 0.1."""
+    if p is None:
+        return ""
+    return "***" if p < 0.01 else "**" if p < 0.05 else "*" if p < 0.1 else ""
+
+
+def _num(x: float | None) -> str:
+    return "" if x is None else f"{x:.3f}"
+
+
+def table_cells(fit: FixedEffectsFit, preset: Preset) -> list[tuple]:
+    """Long cells ``(row_no, label, model, text)`` of the regression table."""
+    cells = []
+    for g in fit.groups:
+        model = MODEL_TITLES.get(g.key[0], g.key[0])
+        term = next(t for t in g.terms if t.term == TREATMENT)
+        coef, se, _, p = _term_stats(g, term, preset)
+        c_se = g.constant_se(preset.dof)
+        c_p = g.pvalue(g.constant / c_se if c_se else None, preset.dist)
+        cells += [
+            (1, TREATMENT, model, _num(coef) + stars(p)),
+            (2, "", model, f"({_num(se)})" if se is not None else ""),
+            (3, "Constant", model, _num(g.constant) + stars(c_p)),
+            (4, "", model, f"({_num(c_se)})" if c_se is not None else ""),
+            (5, "Observations", model, f"{g.n_obs:,}"),
+            (6, "R-squared", model, _num(g.r2)),
+        ]
+    return cells
+
+
+def regression_table(spark: SparkSession, fit: FixedEffectsFit, preset: Preset) -> DataFrame:
+    """Models side by side: one column per outcome, rows in ``row_no`` order."""
+    long = spark.createDataFrame(table_cells(fit, preset), TABLE_SCHEMA)
+    titles = [MODEL_TITLES[o] for o in OUTCOMES]
+    wide = long.groupBy("row_no", "VARIABLES").pivot("model", titles).agg(F.first("cell"))
+    return wide.select("VARIABLES", *titles, "row_no").orderBy("row_no")

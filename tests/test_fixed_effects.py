@@ -175,3 +175,9 @@ def test_tail_probabilities():
     assert student_t_two_sided(2.0, 2) == pytest.approx(1 - 2 / math.sqrt(6), abs=1e-12)
     assert student_t_two_sided(2.0, 3) == pytest.approx(0.139326, abs=1e-6)
     assert student_t_two_sided(2.0, 500) == pytest.approx(normal_two_sided(2.0), abs=2e-3)
+
+
+def test_significance_stars():
+    from plantpanel.plans.estimation import stars
+
+    assert [stars(p) for p in (0.009, 0.01, 0.05, 0.1, None)] == ["***", "**", "*", "", ""]
