@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from plantpanel.functions.text import null_to_blank
 
 MAX_NAME = 32
-SHARD_BYTES = 1 << 30  # one GiB, half the format's practical limit
+SHARD_BYTES = 256 << 20  # well under the 2 GiB file limit, and bounded task memory
 STATA_VERSION = 118
 
 MANIFEST_SCHEMA = T.StructType(
