@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantpanel.operators.joins import join_on_columns
+from plantpanel.operators.joins import broadcast_max_rows, join_on_columns
 from plantpanel.operators.pvalues import normal_two_sided, student_t_two_sided
 from plantpanel.session import cut_lineage
 
@@ -103,6 +103,7 @@ class TwoWayEffects:
     gamma: DataFrame  # by, _t, _g0.._g{m-1}
     alpha: DataFrame  # by, _u, _a0.._a{m-1}
     n_periods: dict  # by-key tuple -> number of periods with rows
+    n_units: int = 0  # units over all groups, the row count of ``alpha``
 
 
 def _prepared(df: DataFrame, by: Sequence[str], unit: str, time: str, variables: Sequence[str]):
@@ -128,8 +129,9 @@ def _partial_system(by: list[str], m: int):
     """Per partition of cells (all cells of a unit together): partial sums of the T x T system.
 
     Emits long rows ``by, kind, i, j, v``: ``q`` = sum_g n_gi n_gj / n_g,
-    ``p`` = sum_g n_gi s_g(j) / n_g, ``n`` = n_i, ``s`` = S_i(j).  Periods are
-    emitted by value, so no period index is needed up front.
+    ``p`` = sum_g n_gi s_g(j) / n_g, ``n`` = n_i, ``s`` = S_i(j), and ``g`` the
+    number of units.  Periods are emitted by value, so no period index is
+    needed up front.
     """
     cols = [*by, "kind", "i", "j", "v"]
 
@@ -158,7 +160,7 @@ def _partial_system(by: list[str], m: int):
             np.add.at(st, t_codes, s)
             nt = w.sum(axis=0)
             tv = list(t_values)
-            out = []
+            out = [(*key, "g", tv[0], 0, float(len(unit_index)))]
             for a, ta in enumerate(tv):
                 out += [(*key, "q", ta, tb, q[a, b]) for b, tb in enumerate(tv)]
                 out += [(*key, "p", ta, j, p[a, j]) for j in range(m)]
@@ -198,8 +200,12 @@ def two_way_effects(sample: DataFrame, by: list[str], m: int) -> TwoWayEffects:
     )
 
     systems: dict[tuple, dict] = {}
+    n_units = 0
     for r in partials:
-        systems.setdefault(_key(r, by), []).append(r)
+        if r["kind"] == "g":
+            n_units += int(r["v"])
+        else:
+            systems.setdefault(_key(r, by), []).append(r)
 
     gamma_rows = []
     n_periods = {}
@@ -242,13 +248,17 @@ def two_way_effects(sample: DataFrame, by: list[str], m: int) -> TwoWayEffects:
             for i in range(m)
         ]
     )
-    return TwoWayEffects(by, m, periods, gamma, alpha, n_periods)
+    return TwoWayEffects(by, m, periods, gamma, alpha, n_periods, n_units)
 
 
 def residualize(sample: DataFrame, eff: TwoWayEffects) -> DataFrame:
     """Add ``_r{i} = _v{i} - alpha(unit) - gamma(period)`` to a prepared sample."""
     by = eff.by
-    joined = join_on_columns(sample, eff.alpha, [*by, "_u"], null_safe=["_u"], broadcast="checked")
+    # The unit table's size is known from the system pass, so no job checks it.
+    small = eff.n_units <= broadcast_max_rows(sample)
+    joined = join_on_columns(
+        sample, eff.alpha, [*by, "_u"], null_safe=["_u"], broadcast="always" if small else None
+    )
     joined = join_on_columns(joined, eff.gamma, [*by, "_t"], null_safe=["_t"], broadcast="always")
     return joined.select(
         *sample.columns,

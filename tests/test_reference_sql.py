@@ -65,3 +65,38 @@ def test_two_way_residuals_match_alternating_projections(spark, duck, tables_dir
     expected = duck.sql(sql.TWO_WAY_DEMEANED_PANEL).fetchall()
     scale = max(abs(v) for r in expected for v in r[2:])
     assert_same_rows(actual, expected, rel=1e-6, abs_=1e-6 * scale)
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    from conftest import data_dir
+
+    path = data_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no table folder with odd rows")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    import duckdb
+
+    from conftest import TABLES
+
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{odd_dir}/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(n for n in CASES if "stream" not in n))
+def test_matches_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, name):
+    """Tables with NULLs, repeated rows and repeated keys give the same rows as the SQL."""
+    job, query = CASES[name]
+    actual = job(spark, odd_dir)
+    expected = odd_duck.sql(query)
+    assert actual.columns == list(expected.columns)
+    assert_same_rows(actual.collect(), expected.fetchall())
