@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for DuckDB over the raw tables registered as views.
+"""Expected SQL of the jobs, for DuckDB over the raw tables registered as views.
 
 Each constant states, in plain SQL, what one job returns; the tests run it
 on DuckDB and compare the result with the Spark job.  The building blocks

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with expected SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows
 from plantpanel.jobs import audits, records, runs, study
-from plantpanel.jobs import reference_sql as sql
+from plantpanel.jobs import expected_sql as sql
 
 CASES = {
     "canonical_plant_ids": (records.canonical_plant_ids, sql.CANONICAL_PLANT_IDS),
@@ -52,7 +52,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, tables_dir, name):
+def test_matches_expected_sql(spark, duck, tables_dir, name):
     job, query = CASES[name]
     actual = job(spark, tables_dir)
     expected = duck.sql(query)
@@ -93,7 +93,7 @@ def odd_duck(odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(n for n in CASES if "stream" not in n))
-def test_matches_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_duck, odd_dir, name):
     """Tables with NULLs, repeated rows and repeated keys give the same rows as the SQL."""
     job, query = CASES[name]
     actual = job(spark, odd_dir)

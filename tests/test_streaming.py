@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from conftest import TABLES, assert_same_rows
-from plantpanel.jobs import reference_sql as sql
+from plantpanel.jobs import expected_sql as sql
 from plantpanel.streaming.records import capacity_panel_stream, geocode_generation_stream
 
 
