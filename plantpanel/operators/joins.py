@@ -60,6 +60,7 @@ def lookup_join(
     null_safe: Iterable[str] | bool = False,
     marker: str | None = None,
     keep_right_keys: bool = False,
+    suffix: str = "_loc",
     how: str = "left",
     max_broadcast_rows: int | None = None,
 ) -> DataFrame:
@@ -71,6 +72,9 @@ def lookup_join(
     rows paired with a right row, so a match is never inferred from payload
     columns that may themselves be NULL.  Right key columns are dropped unless
     ``keep_right_keys``; duplicate right rows multiply left rows, as a join does.
+    A right column whose name equals a left column's, case ignored, gets
+    ``suffix`` appended, so the output never holds two names Spark would
+    confuse.
     """
     pairs = _as_pairs(keys)
     if null_safe is True:
@@ -82,9 +86,10 @@ def lookup_join(
 
     tmp = [f"__rk{i}" for i in range(len(pairs))]
     right_payload = [c for c in right.columns if keep_right_keys or c not in {rk for _, rk in pairs}]
+    taken = {c.lower() for c in left.columns}
     r = right.select(
         *[F.col(rk).alias(t) for (_, rk), t in zip(pairs, tmp)],
-        *[F.col(c) for c in right_payload],
+        *[F.col(c).alias(c + suffix if c.lower() in taken else c) for c in right_payload],
         *([F.lit(True).alias(marker)] if marker else []),
     )
     r = bounded_broadcast(r, max_broadcast_rows)

@@ -70,3 +70,20 @@ def test_state_sheet_steps_run_in_order(spark):
 def test_drop_leading_rows_uses_position(spark):
     df = spark.createDataFrame([(i,) for i in [5, 1, 4, 2, 3]], "row_no bigint")
     assert sorted(r[0] for r in drop_leading_rows(df, 2).collect()) == [3, 4, 5]
+
+
+def test_clashing_right_columns_get_a_suffix(spark):
+    left = spark.createDataFrame([("a", "x")], "k string, State string")
+    right = spark.createDataFrame([("a", "y", 1)], "code string, state string, v int")
+    out = lookup_join(left, right, [("k", "code")], keep_right_keys=True)
+    assert out.columns == ["k", "State", "code", "state_loc", "v"]
+
+
+def test_approximate_plant_counts_within_three_percent(spark, tables_dir):
+    from plantpanel.jobs import records
+
+    exact = {r["source"]: r["distinct_plants"] for r in records.distinct_plant_counts(spark, tables_dir).collect()}
+    approx = {r["source"]: r["estimated_plants"] for r in records.approx_distinct_plants(spark, tables_dir).collect()}
+    assert set(exact) == set(approx)
+    for source, n in exact.items():
+        assert abs(approx[source] - n) <= 0.03 * n
