@@ -185,6 +185,39 @@ def generation_county_year_panel(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def generation_county_year_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County, year and fuel generation counting each reported figure once, at its latest version.
+
+    A figure is a plant, state, period, prime mover and fuel.  Exact repeats
+    and superseded corrections are dropped by keeping, per figure and county
+    row, the row received last (a non-NULL figure, then the greater, winning a
+    tie).  One aggregation per level, partial aggregation map-side, no window.
+    """
+    coded = _frames(spark, tables_dir).coded_generation
+    figure = [
+        "facilid", "plant_state", "year", "month", "prime_mover", "fuel_code",
+        "FIPS_state_county_5digit",
+    ]
+    latest = coded.groupBy(*figure).agg(
+        F.max(
+            F.struct(
+                F.col("received_at"),
+                F.col("net_generation_mwh").isNotNull(),
+                F.col("net_generation_mwh"),
+                F.col("fuel_consumed_mmbtu"),
+            )
+        ).alias("_latest"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    keyed = latest.withColumn("fips_5", zero_fill("FIPS_state_county_5digit"))
+    return keyed.groupBy("fips_5", "year", "fuel_code").agg(
+        F.sum("_latest.net_generation_mwh").alias("net_generation_mwh"),
+        F.sum("_latest.fuel_consumed_mmbtu").alias("fuel_consumed_mmbtu"),
+        F.count(F.lit(1)).alias("n_figures"),
+        F.sum("_rows").alias("n_rows"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Estimation
 # --------------------------------------------------------------------------

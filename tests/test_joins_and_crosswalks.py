@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from plantpanel.operators.cleaning import MissingColumnError, drop_leading_rows, require_columns
 from plantpanel.operators.joins import DuplicateKeyError, assert_unique_keys, lookup_join
@@ -87,3 +89,41 @@ def test_approximate_plant_counts_within_three_percent(spark, tables_dir):
     assert set(exact) == set(approx)
     for source, n in exact.items():
         assert abs(approx[source] - n) <= 0.03 * n
+
+
+def test_latest_generation_figures_match_a_brute_force(spark, tables_dir):
+    from collections import defaultdict
+
+    from plantpanel.jobs import study
+    from plantpanel.plans.pipeline import StudyFrames
+    from plantpanel.sources.tables import RawTables
+
+    coded = StudyFrames(RawTables(spark, tables_dir)).coded_generation.collect()
+    best = {}
+    for r in coded:
+        key = (r.facilid, r.plant_state, r.year, r.month, r.prime_mover, r.fuel_code, r.FIPS_state_county_5digit)
+        rank = (r.received_at, r.net_generation_mwh is not None, r.net_generation_mwh or 0.0)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    expected = defaultdict(float)
+    for _, r in best.values():
+        fips = r.FIPS_state_county_5digit.strip().zfill(5) if r.FIPS_state_county_5digit else None
+        expected[(fips, r.year, r.fuel_code)] += r.net_generation_mwh or 0.0
+    got = {(r.fips_5, r.year, r.fuel_code): r.net_generation_mwh or 0.0
+           for r in study.generation_county_year_latest(spark, tables_dir).collect()}
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)), k
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 9)), max_size=30),
+    st.lists(st.sampled_from(["a", "b", "c", "d", None]), unique=True, max_size=5),
+)
+def test_validated_left_join_keeps_row_count(spark, left_rows, right_keys):
+    left = spark.createDataFrame(left_rows, "k string, v int")
+    right = spark.createDataFrame([(k, i) for i, k in enumerate(right_keys)], "k string, w int")
+    assert_unique_keys(right, ["k"])
+    out = lookup_join(left, right, ["k"], null_safe=True, marker="hit")
+    assert out.count() == len(left_rows)
