@@ -7,9 +7,9 @@ lookup table.  Physical strategy:
   ``limit(n + 1).count()`` check) is broadcast, so the fact side never
   shuffles and hot fact keys (a pseudo-plant holding a tenth of all rows, or
   NULL keys) cost nothing extra.
-* Beyond the bound the join is left to a shuffle join under adaptive query
-  execution, whose skew-join handling splits oversized fact partitions of a
-  left outer join.
+* Beyond the bound the join is a shuffle join.  Left keys holding very many
+  rows are split off first and joined against a broadcast of their few right
+  rows; adaptive query execution splits whatever skew remains.
 
 NULL-safe keys use ``<=>``, which Spark still plans as a hash or sort-merge
 equi-join (NULL keys hash to one value), so they stay cheap.
@@ -29,6 +29,13 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_MAX_ROWS = 200_000
 BROADCAST_CONF = "plantpanel.broadcast.maxRows"
 
+# When a lookup is too large to broadcast, left keys holding at least this many
+# rows are joined separately against a broadcast of their few right rows, so no
+# single shuffle task receives a hot key (a pseudo-plant, NULL codes).
+DEFAULT_HOT_KEY_ROWS = 5_000_000
+HOT_KEY_CONF = "plantpanel.join.hotKeyRows"
+MAX_HOT_KEYS = 64
+
 
 def broadcast_max_rows(df: DataFrame) -> int:
     """Row bound for broadcasting, from the session setting or the default."""
@@ -48,6 +55,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= bound else df
 
 
+def _hot_key_rows(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(HOT_KEY_CONF, None)
+    return int(value) if value else DEFAULT_HOT_KEY_ROWS
+
+
+def _key_match(cols: list[Column], key: tuple, safe: list[bool]) -> Column:
+    cond = None
+    for c, v, s in zip(cols, key, safe):
+        term = c.eqNullSafe(F.lit(v)) if (s or v is None) else c == F.lit(v)
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def _as_pairs(keys: Iterable[str | tuple[str, str]]) -> list[tuple[str, str]]:
     return [(k, k) if isinstance(k, str) else (k[0], k[1]) for k in keys]
 
@@ -92,17 +112,64 @@ def lookup_join(
         *[F.col(c).alias(c + suffix if c.lower() in taken else c) for c in right_payload],
         *([F.lit(True).alias(marker)] if marker else []),
     )
-    r = bounded_broadcast(r, max_broadcast_rows)
-    cond: list[Column] = []
-    for (lk, _), t in zip(pairs, tmp):
-        lcol, rcol = left[lk], r[t]
-        cond.append(lcol.eqNullSafe(rcol) if lk in safe else lcol == rcol)
-    out = left.join(r, on=cond, how=how).drop(*[r[t] for t in tmp])
+    bound = broadcast_max_rows(right) if max_broadcast_rows is None else max_broadcast_rows
+    small = right.limit(bound + 1).count() <= bound
+
+    def join(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
+        cond = [
+            lhs[lk].eqNullSafe(rhs[t]) if lk in safe else lhs[lk] == rhs[t]
+            for (lk, _), t in zip(pairs, tmp)
+        ]
+        return lhs.join(rhs, on=cond, how=how).drop(*[rhs[t] for t in tmp])
+
+    if small:
+        out = join(left, F.broadcast(r))
+    else:
+        out = _split_hot_keys(left, r, pairs, tmp, safe, join, bound)
     if marker:
         out = out.withColumn(marker, F.coalesce(F.col(marker), F.lit(False)))
     return out
 
 
+def _split_hot_keys(left, r, pairs, tmp, safe, join, bound) -> DataFrame:
+    """Shuffle join with hot left keys split off and joined against a broadcast.
+
+    One aggregation over the left key columns (partial, map-side) finds keys
+    holding at least the hot-key threshold of rows; their right rows are few
+    and are broadcast after the usual size check.  Every other row takes the
+    shuffle join, where adaptive execution still splits any remaining skew.
+    """
+    if left.isStreaming:
+        # A stream's keys are unknown ahead of time; adaptive execution handles its skew.
+        return join(left, r)
+    left_keys = [lk for lk, _ in pairs]
+    threshold = _hot_key_rows(left)
+    hot = (
+        left.groupBy(*left_keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= threshold)
+        .orderBy(F.col("_n").desc())
+        .limit(MAX_HOT_KEYS)
+        .collect()
+    )
+    if not hot:
+        return join(left, r)
+    flags = [lk in safe for lk in left_keys]
+    keys = [tuple(row[k] for k in left_keys) for row in hot]
+    on_left = None
+    on_right = None
+    for key in keys:
+        lm = _key_match([F.col(k) for k in left_keys], key, flags)
+        rm = _key_match([F.col(t) for t in tmp], key, flags)
+        on_left = lm if on_left is None else on_left | lm
+        on_right = rm if on_right is None else on_right | rm
+    hot_left = left.where(on_left)
+    cold_left = left.where(~on_left | on_left.isNull())
+    hot_right = r.where(on_right)
+    hot_right = bounded_broadcast(hot_right, bound)
+    return join(cold_left, r).unionByName(join(hot_left, hot_right))
+
+
 def anti_join(
     left: DataFrame,
     right: DataFrame,

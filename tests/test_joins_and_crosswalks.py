@@ -127,3 +127,24 @@ def test_validated_left_join_keeps_row_count(spark, left_rows, right_keys):
     assert_unique_keys(right, ["k"])
     out = lookup_join(left, right, ["k"], null_safe=True, marker="hit")
     assert out.count() == len(left_rows)
+
+
+def test_hot_keys_split_off_when_the_lookup_is_not_broadcast(spark):
+    from conftest import assert_same_rows
+
+    # Made-up facts: one key holds most rows, NULL keys are many too.
+    left = spark.createDataFrame(
+        [("hot", i) for i in range(60)] + [(None, i) for i in range(25)] + [(f"k{i}", i) for i in range(15)],
+        "k string, v int",
+    )
+    right = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("k2", 5)], "k string, w int"
+    )
+    expected = lookup_join(left, right, ["k"], null_safe=True, marker="hit").collect()
+    spark.conf.set("plantpanel.join.hotKeyRows", "20")
+    try:
+        split = lookup_join(left, right, ["k"], null_safe=True, marker="hit", max_broadcast_rows=0)
+        assert_same_rows(split.collect(), expected)
+        assert split.count() == 60 * 2 + 25 + 15
+    finally:
+        spark.conf.unset("plantpanel.join.hotKeyRows")
