@@ -60,8 +60,9 @@ def prune_singletons(
         unit_rows = cells.groupBy(*by, unit).agg(F.sum("n_rows").alias("_unit_rows"))
         period_rows = cells.groupBy(*by, time).agg(F.sum("n_rows").alias("_period_rows"))
         marked = join_on_columns(cells, unit_rows, [*by, unit], null_safe=[*by, unit])
+        # One row per group and period: bounded by the periods cap, so no size check.
         marked = join_on_columns(
-            marked, period_rows, [*by, time], null_safe=[*by, time], broadcast="checked"
+            marked, period_rows, [*by, time], null_safe=[*by, time], broadcast="always"
         )
         marked = marked.withColumn(
             "_drop", (F.col("_unit_rows") == 1) | (F.col("_period_rows") == 1)
