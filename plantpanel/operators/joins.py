@@ -224,6 +224,23 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "lookup")
         )
 
 
+def unique_lookup_rows(df: DataFrame, keys: Sequence[str], what: str = "lookup") -> int:
+    """Row count of a lookup that must be unique on ``keys``; fails naming repeats otherwise.
+
+    One aggregation answers both questions, so a validated lookup needs no
+    separate job to prove it small enough to broadcast.
+    """
+    stats = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"), F.max("_n").alias("most"))
+        .first()
+    )
+    if stats["most"] is not None and stats["most"] > 1:
+        assert_unique_keys(df, keys, what)
+    return int(stats["rows"])
+
+
 def join_on_columns(
     left: DataFrame,
     right: DataFrame,

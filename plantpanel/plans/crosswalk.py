@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plantpanel.functions.codes import compose_code
 from plantpanel.functions.text import blank_to_null, clean_name, null_to_blank, strip_spaces
 from plantpanel.operators.cleaning import drop_blank_rows, drop_code_rows, drop_leading_rows
-from plantpanel.operators.joins import assert_unique_keys, bounded_broadcast, key_repeats
+from plantpanel.operators.joins import broadcast_max_rows, key_repeats, unique_lookup_rows
 
 STATE_SHEET = "State Codes"
 COUNTY_SHEET = "County Codes"
@@ -94,14 +94,14 @@ def county_name_lookup(states: DataFrame, counties: DataFrame) -> DataFrame:
     whether or not any county uses it.  The join is many-to-one, NULL-safe on
     both keys, and keeps counties without a state.
     """
-    assert_unique_keys(states, STATE_KEY, "state crosswalk")
-    s = bounded_broadcast(
-        states.select(
-            F.col("govs_state_code").alias("_sg"),
-            F.col("fips_state_code").alias("_sf"),
-            "state_name",
-        )
+    n_states = unique_lookup_rows(states, STATE_KEY, "state crosswalk")
+    s = states.select(
+        F.col("govs_state_code").alias("_sg"),
+        F.col("fips_state_code").alias("_sf"),
+        "state_name",
     )
+    if n_states <= broadcast_max_rows(states):
+        s = F.broadcast(s)
     joined = counties.join(
         s,
         on=[

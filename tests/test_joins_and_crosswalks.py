@@ -148,3 +148,13 @@ def test_hot_keys_split_off_when_the_lookup_is_not_broadcast(spark):
         assert split.count() == 60 * 2 + 25 + 15
     finally:
         spark.conf.unset("plantpanel.join.hotKeyRows")
+
+
+def test_unique_lookup_rows_counts_or_fails(spark):
+    from plantpanel.operators.joins import unique_lookup_rows
+
+    ok = spark.createDataFrame([("01", "01"), ("02", "02"), (None, None)], "g string, f string")
+    assert unique_lookup_rows(ok, ["g", "f"]) == 3
+    bad = ok.unionByName(spark.createDataFrame([(None, None)], "g string, f string"))
+    with pytest.raises(DuplicateKeyError, match="None, None"):
+        unique_lookup_rows(bad, ["g", "f"], "state crosswalk")
