@@ -2,7 +2,8 @@
 
 Each stage reads the committed outputs of the stages before it (not their
 lazy plans), writes its own output through a ``StageStore`` and observes its
-join audit during the write.  Re-running with the same ``run_id`` skips the
+join audit during the write; a last stage writes those audits as a table
+(``match_audits``).  Re-running with the same ``run_id`` skips the
 stages that committed and redoes the rest, so a run stopped anywhere ends with
 the same outputs as an uninterrupted one.
 """
@@ -11,7 +12,10 @@ from __future__ import annotations
 
 import logging
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from plantpanel.operators.audit import observe_matches, rate_summary
 from plantpanel.plans import crosswalk, estimation, geocoding, panels
@@ -111,6 +115,31 @@ def audits(results: dict[str, Committed]) -> dict[str, dict]:
     return out
 
 
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("stage", T.StringType()),
+        T.StructField("total_rows", T.LongType()),
+        T.StructField("matched_rows", T.LongType()),
+        T.StructField("match_rate", T.DoubleType()),
+    ]
+)
+
+
+def _audit_stage(spark: SparkSession, names: Sequence[str]) -> Stage:
+    """A stage writing the match audits observed while the named stages were written."""
+
+    def build(store: StageStore):
+        rows = []
+        for name in names:
+            c = store.committed(name)
+            if c is not None and "matched_rows" in c.metrics:
+                m = rate_summary(c.metrics)
+                rows.append((name, int(m["total_rows"]), int(m["matched_rows"]), m["match_rate"]))
+        return spark.createDataFrame(rows, AUDIT_SCHEMA), []
+
+    return Stage("match_audits", build)
+
+
 def run_capacity_study(
     spark: SparkSession, tables_dir: str, root: str, run_id: str | None = None
 ) -> tuple[DataFrame, StageStore]:
@@ -118,7 +147,8 @@ def run_capacity_study(
     raw = RawTables(spark, tables_dir)
     store = StageStore(spark, root, run_id)
     did = Stage("county_year_did", lambda s: (_summary(spark, s.read("county_year_panel")), []))
-    results = run_stages(store, [*capacity_stages(raw), did])
+    audited = ["located_capacity", "coded_capacity", "scored_capacity"]
+    results = run_stages(store, [*capacity_stages(raw), did, _audit_stage(spark, audited)])
     for name, audit in audits(results).items():
         log.info("%s audit: %s", name, audit)
     return store.read("county_year_did"), store
@@ -137,7 +167,8 @@ def run_generation_study(
     """Run (or resume) the generation study; returns the coded generation table and the store."""
     raw = RawTables(spark, tables_dir)
     store = StageStore(spark, root, run_id)
-    results = run_stages(store, generation_stages(raw))
+    audited = ["located_generation", "coded_generation"]
+    results = run_stages(store, [*generation_stages(raw), _audit_stage(spark, audited)])
     for name, audit in audits(results).items():
         log.info("%s audit: %s", name, audit)
     return store.read("coded_generation"), store

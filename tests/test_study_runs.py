@@ -33,6 +33,9 @@ def test_resumed_run_matches_uninterrupted_run(spark, tables_dir):
     # A third call finds everything committed and returns the same rows.
     again, _ = run_capacity_study(spark, tables_dir, root, run_id="resume-me")
     assert_same_rows(again.collect(), whole.collect())
+    audits = {r["stage"]: r for r in resumed_store.read("match_audits").collect()}
+    assert set(audits) == {"located_capacity", "coded_capacity", "scored_capacity"}
+    assert audits["coded_capacity"]["total_rows"] == resumed_store.read("coded_capacity").count()
     # Leading zeros survive the written stages.
     codes = resumed_store.read("county_year_panel").where("fips_5 LIKE '0%'").count()
     assert codes > 0
