@@ -181,3 +181,22 @@ def test_significance_stars():
     from plantpanel.plans.estimation import stars
 
     assert [stars(p) for p in (0.009, 0.01, 0.05, 0.1, None)] == ["***", "**", "*", "", ""]
+
+
+def test_regression_table_layout(spark):
+    from plantpanel.plans.estimation import PLANT_LEVEL, regression_table
+
+    rows = [r for r in _hand_rows() if r[0] != "04003"]
+    df = spark.createDataFrame(rows, SCHEMA)
+    stacked = df.select(
+        "fips_5", "year", *REGRESSORS,
+        *[df["y"].alias(o) for o in ("cap_coal", "cap_ng", "cap_re")],
+    )
+    sample = stack_outcomes(stacked, ["cap_coal", "cap_ng", "cap_re"], "fips_5", "year", REGRESSORS)
+    fit = fit_two_way(sample, y="y", regressors=REGRESSORS, unit="fips_5", time="year", by=["dep_var"])
+    table = regression_table(spark, fit, PLANT_LEVEL).collect()
+    assert [r["VARIABLES"] for r in table] == ["shale_post", "", "Constant", "", "Observations", "R-squared"]
+    assert table[0]["Coal capacity"].startswith("4.597")
+    assert table[1]["Gas capacity"] == "(0.377)"
+    assert table[3]["Renewable capacity"] == "(0.185)"
+    assert table[4]["Coal capacity"] == "17"

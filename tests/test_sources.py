@@ -92,3 +92,16 @@ def test_restarted_run_skips_committed_stages(spark):
     assert calls == ["a", "b", "b"]
     assert results["b"].rows == 5
     assert StageStore(spark, root, run_id="r1").read("b").count() == 5
+
+
+def test_stata_export_reads_back_as_its_input(spark, tables_dir):
+    from plantpanel.jobs import runs
+    from plantpanel.plans.geocoding import without_markers
+    from plantpanel.plans.pipeline import StudyFrames
+    from plantpanel.sources.tables import RawTables
+
+    back = runs.stata_shard_export(spark, tables_dir)
+    scored = without_markers(StudyFrames(RawTables(spark, tables_dir)).scored_capacity)
+    expected = stata.export_frame(scored)
+    assert back.columns == expected.columns
+    assert_same_rows(back.collect(), expected.collect())
