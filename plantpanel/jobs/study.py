@@ -59,18 +59,17 @@ def county_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def plant_code_audit(raw: RawTables, facts: DataFrame) -> dict:
-    """Distinct canonical plant codes of a fact table and of the directory (NULL as a value)."""
-    fact_codes = geocoding.canonical_facts(facts, ["facilid"]).agg(
-        distinct_with_null("facilid").alias("n")
-    )
-    dir_codes = geocoding.directory(raw.plant_locations).agg(
+def plant_code_audit(located: DataFrame, raw: RawTables) -> dict:
+    """Distinct canonical plant codes of a written located table and of the directory.
+
+    NULL counts as one value.  The located table already holds canonical codes
+    and repeats do not change a distinct count, so one column is read.
+    """
+    facts = located.agg(distinct_with_null("facilid").alias("n")).first()["n"]
+    directory = geocoding.directory(raw.plant_locations).agg(
         distinct_with_null("Plant_Code").alias("n")
-    )
-    return {
-        "distinct_plants_facts": fact_codes.first()["n"],
-        "distinct_plants_directory": dir_codes.first()["n"],
-    }
+    ).first()["n"]
+    return {"distinct_plants_facts": facts, "distinct_plants_directory": directory}
 
 
 def write_located(store: StageStore, stage: str, located: DataFrame) -> dict:
@@ -101,8 +100,9 @@ def locate_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = _frames(spark, tables_dir)
     store = _store(spark, "locate_capacity")
     write_located(store, "located_capacity", frames.located_capacity)
-    log.info("plant codes: %s", plant_code_audit(frames.raw, frames.raw.capacity_records))
-    return store.read("located_capacity")
+    located = store.read("located_capacity")
+    log.info("plant codes: %s", plant_code_audit(located, frames.raw))
+    return located
 
 
 def locate_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,8 +110,9 @@ def locate_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = _frames(spark, tables_dir)
     store = _store(spark, "locate_generation")
     write_located(store, "located_generation", frames.located_generation)
-    log.info("plant codes: %s", plant_code_audit(frames.raw, frames.raw.generation_records))
-    return store.read("located_generation")
+    located = store.read("located_generation")
+    log.info("plant codes: %s", plant_code_audit(located, frames.raw))
+    return located
 
 
 def geocode_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
