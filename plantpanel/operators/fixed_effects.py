@@ -387,9 +387,13 @@ def fit_two_way(
     unit: str,
     time: str,
     by: Sequence[str] = (),
+    expected_groups: Sequence[tuple] | None = None,
 ) -> FixedEffectsFit:
     """Least squares of ``y`` on ``regressors`` with unit and time effects, per ``by`` group.
 
+    ``expected_groups`` lists the ``by`` values that must each have a
+    non-empty sample; a missing one fails the fit rather than dropping out.
+
     ``df`` is the estimation sample: rows with NULL ``y``, regressors or time
     must already be removed.  Standard errors are clustered by ``unit`` and
     reported uncorrected and with both small-sample factors
@@ -417,6 +421,9 @@ def fit_two_way(
         moment_rows = {_key(r, keys): r for r in resid.groupBy(*keys).agg(*moments).collect()}
         if not moment_rows:
             raise EmptySampleError("the estimation sample is empty")
+        missing = [g for g in (expected_groups or []) if tuple(g) not in moment_rows]
+        if missing:
+            raise EmptySampleError(f"empty estimation sample for {missing}")
 
         fits: dict[tuple, GroupFit] = {}
         coef_rows = []

@@ -63,7 +63,13 @@ def pruned_sample(plant_panel: DataFrame) -> tuple[DataFrame, DataFrame, list[Pr
 
 def fit_sample(sample: DataFrame) -> FixedEffectsFit:
     return fit_two_way(
-        sample, y="y", regressors=REGRESSORS, unit=UNIT, time=TIME, by=["dep_var"]
+        sample,
+        y="y",
+        regressors=REGRESSORS,
+        unit=UNIT,
+        time=TIME,
+        by=["dep_var"],
+        expected_groups=[(o,) for o in OUTCOMES],
     )
 
 

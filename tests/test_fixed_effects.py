@@ -200,3 +200,13 @@ def test_regression_table_layout(spark):
     assert table[1]["Gas capacity"] == "(0.377)"
     assert table[3]["Renewable capacity"] == "(0.185)"
     assert table[4]["Coal capacity"] == "17"
+
+
+def test_an_empty_outcome_sample_fails(spark):
+    df = spark.createDataFrame(_hand_rows(), SCHEMA)
+    sample = stack_outcomes(df, ["y"], "fips_5", "year", REGRESSORS)
+    with pytest.raises(EmptySampleError, match="cap_ng"):
+        fit_two_way(
+            sample, y="y", regressors=REGRESSORS, unit="fips_5", time="year",
+            by=["dep_var"], expected_groups=[("y",), ("cap_ng",)],
+        )
