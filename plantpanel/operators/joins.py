@@ -17,7 +17,6 @@ equi-join (NULL keys hash to one value), so they stay cheap.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -193,12 +192,6 @@ class DuplicateKeyError(ValueError):
     """A lookup that must be unique on its key holds a key more than once."""
 
 
-@dataclass(frozen=True)
-class KeyRepeat:
-    key: tuple
-    n_rows: int
-
-
 def key_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys (NULL counting as a value) held by two or more rows, with ``n_rows``."""
     return (

@@ -42,7 +42,6 @@ LOCATION_COLUMNS = [
     "Latitude",
 ]
 CODE_COLUMNS = ["state_clean", "county_clean", "FIPS_state", "FIPS_county", "FIPS_state_county_5digit"]
-SCORE_COLUMNS = ["fips_5", "shale_valScoreW_sum", "shale_valScoreM_max"]
 
 CAPACITY_COLUMNS = [
     "facilid",
