@@ -22,7 +22,7 @@ _EXACT_DECIMAL = "decimal(38,18)"
 
 # A whole number written with optional '+', leading zeros and a zero fraction;
 # groups: the minus sign and the significant digits.
-_PLAIN_INTEGER = r"^\+?(-?)0*([0-9]+)(?:\.0*)?$"
+_PLAIN_INTEGER = r"^(?:\+|(-))?0*([0-9]+)(?:\.0*)?$"
 
 
 def _canonical_from_stripped(s: Column, what: str) -> Column:
@@ -49,7 +49,8 @@ def canonical_code(c: Column | str, what: str = "code") -> Column:
     empty text and NULL give NULL.  A number with a fractional part fails the
     job, because silently truncating it would merge two different plants.
     Plain integers are handled with string operations; only exponents and
-    fractions go through exact decimal arithmetic.  On large tables prefer
+    fractions go through exact decimal arithmetic, which is exact for every
+    64-bit integer (an exponent form above 20 digits reads as NULL).  On large tables prefer
     ``with_canonical_code``, which evaluates the trimmed text once per row.
     """
     return _canonical_from_stripped(strip_outer_ws(_col(c)), what)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -78,3 +80,40 @@ def test_post_indicator(spark):
 def test_compose_code(spark):
     df = spark.createDataFrame([("01", "003"), ("02", None), (None, None)], "a string, b string")
     assert [r[0] for r in df.select(compose_code("a", "b")).collect()] == ["01003", "02", ""]
+
+
+def _canonical_by_rule(raw):
+    """The canonical-code rule stated directly in Python, for comparison."""
+    import re
+    from decimal import Decimal
+
+    if raw is None:
+        return None
+    s = raw.strip()
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
+        return None
+    d = Decimal(s)
+    if d != d.to_integral_value():
+        return "fractional"
+    return str(int(d))
+
+
+_SPELLING = st.builds(
+    lambda pad, sign, zeros, digits, frac, exp: f"{pad}{sign}{zeros}{digits}{frac}{exp}{pad}",
+    st.sampled_from(["", " ", "\t", "  "]),
+    st.sampled_from(["", "+", "-", "+-", "--"]),
+    st.sampled_from(["", "0", "00"]),
+    st.sampled_from(["", "0", "7", "42", "1001", "9223372036854775807"]),
+    st.sampled_from(["", ".", ".0", ".00", ".5", ".50"]),
+    st.sampled_from(["", "e0", "e1", "E2", "e-1", "e+2", "e"]),
+)
+
+
+@settings(max_examples=40, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(st.lists(_SPELLING | st.sampled_from(["x", "", "n/a", ".", "1,0"]), min_size=1, max_size=40))
+def test_canonical_code_follows_the_rule(spark, values):
+    expected = [_canonical_by_rule(v) for v in values]
+    # Exact for integers that fit 64 bits; longer results are outside the promise.
+    keep = [i for i, e in enumerate(expected) if e != "fractional" and (e is None or len(e.lstrip("-")) <= 19)]
+    got = _apply(spark, [values[i] for i in keep], canonical_code)
+    assert got == [expected[i] for i in keep]
