@@ -117,3 +117,26 @@ def test_canonical_code_follows_the_rule(spark, values):
     keep = [i for i, e in enumerate(expected) if e != "fractional" and (e is None or len(e.lstrip("-")) <= 19)]
     got = _apply(spark, [values[i] for i in keep], canonical_code)
     assert got == [expected[i] for i in keep]
+
+
+_TEXTS = st.builds(
+    lambda pad, body, tail: f"{pad}{body}{tail}",
+    st.sampled_from(["", " ", "  ", "\t"]),
+    st.sampled_from(["", "1", "1001", "123456", "-12", "+7", "--1", "1,250.5", "12d", ".", "0", "3e2", ".5", "7."]),
+    st.sampled_from(["", " ", "\t", "0"]),
+)
+
+
+@settings(max_examples=30, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(st.lists(_TEXTS, min_size=1, max_size=30))
+def test_zero_fill_and_parse_follow_their_rules(spark, values):
+    import re
+
+    assert _apply(spark, values, zero_fill) == [v.strip().zfill(5) for v in values]
+
+    def parse_by_rule(v):
+        t = v.replace(",", "").strip(" ")
+        ok = re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t)
+        return float(t) if ok else None
+
+    assert _apply(spark, values, parse_number) == [parse_by_rule(v) for v in values]
