@@ -140,3 +140,18 @@ def test_zero_fill_and_parse_follow_their_rules(spark, values):
         return float(t) if ok else None
 
     assert _apply(spark, values, parse_number) == [parse_by_rule(v) for v in values]
+
+
+_WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0        　"
+
+
+@settings(max_examples=30, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(
+    st.lists(
+        st.text(alphabet="abcxyzÁéíñöüßçSt. '-" + _WHITESPACE, min_size=0, max_size=12),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_clean_name_follows_upper_then_strip(spark, values):
+    assert _apply(spark, values, clean_name) == [v.upper().strip() for v in values]
