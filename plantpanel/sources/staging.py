@@ -60,6 +60,8 @@ class StageStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id or new_id()
+        # Commits made through this store; their markers need not be read back.
+        self._known: dict[str, Committed] = {}
 
     def _data_path(self, stage: str, attempt: str) -> str:
         return f"{self.root}/{stage}/data/run={self.run_id}/attempt={attempt}"
@@ -69,6 +71,8 @@ class StageStore:
 
     def committed(self, stage: str) -> Committed | None:
         """The newest committed attempt of ``stage`` in this run, if any."""
+        if stage in self._known:
+            return self._known[stage]
         try:
             markers = self.spark.read.schema(MARKER_SCHEMA).json(self._commit_path(stage)).collect()
         except AnalysisException:
@@ -110,7 +114,8 @@ class StageStore:
         marker.coalesce(1).write.mode("errorifexists").json(
             f"{self._commit_path(stage)}/attempt={attempt}"
         )
-        return Committed(stage, path, format, rows, metrics)
+        self._known[stage] = Committed(stage, path, format, rows, metrics)
+        return self._known[stage]
 
     def read(
         self, stage: str, schema: T.StructType | None = None, options: dict | None = None
