@@ -6,8 +6,10 @@ Every function takes the session and the folder of the tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plantpanel.llm.lm_score import score_texts
 from plantpanel.llm.mixing import plan_mix
 from plantpanel.llm.url_filter import filter_urls
 from plantpanel.sources.tables import RawTables
@@ -31,3 +33,15 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The winning rule and verdict for every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
     return filter_urls(RawTables(spark, folder).table("pages"), rules)
+
+
+def fold(doc_id: Column) -> Column:
+    """A stable fold number from 0 to 4; a null id counts as empty text."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by the byte model and by word frequency, learned without fold 1."""
+    documents = RawTables(spark, folder).table("documents")
+    scored = score_texts(documents, fold(F.col("doc_id")) != 1)
+    return scored.select("doc_id", (~F.col("trained_on")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
