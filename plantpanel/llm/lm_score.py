@@ -17,25 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpanel.llm import ppm
-from plantpanel.llm.words import word_hashes
+from plantpanel.llm.words import text_slices, word_hashes
 from plantpanel.session import cut_lineage
 
-_BATCH_BYTES = 1 << 18
 _MERGE_AT = 4_000_000
 
 
-def _slices(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about _BATCH_BYTES, so that the work arrays stay small."""
-    begin = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or b"") + 1
-        if size >= _BATCH_BYTES:
-            yield begin, i + 1
-            begin, size = i + 1, 0
-    if begin < len(texts):
-        yield begin, len(texts)
-
-
 class _Counter:
     """Counts of 64-bit keys; hands them out whenever it has grown large."""
 
@@ -69,12 +56,13 @@ class _Counter:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     grams, words, texts_seen = _Counter("gram"), _Counter("word"), 0
     for batch in batches:
-        texts = batch.column(0).to_pylist()
+        column = batch.column(0)
+        texts = column.to_pylist()
         texts_seen += len(texts)
-        for begin, end in _slices(texts):
+        for begin, end in text_slices(column):
             keys, _ = ppm.symbol_keys(texts[begin:end])
             yield from grams.add(*ppm.count_keys(keys))
-            yield from words.add(*ppm.count_keys(word_hashes(batch.column(0).slice(begin, end - begin))[0]))
+            yield from words.add(*ppm.count_keys(word_hashes(column.slice(begin, end - begin))[0]))
     yield from grams.rest()
     yield from words.rest()
     if texts_seen:
@@ -131,7 +119,7 @@ def score_texts(
         for batch in batches:
             column = batch.column("text")
             texts = column.to_pylist()
-            for begin, end in _slices(texts):
+            for begin, end in text_slices(column):
                 symbols, bounds = ppm.symbol_keys(texts[begin:end])
                 sums = np.add.reduceat(model.code(symbols).astype(np.float64), bounds[:-1])
                 own, edges = word_hashes(column.slice(begin, end - begin))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plantpanel.llm.lm_score import score_texts
 from plantpanel.llm.mixing import plan_mix
+from plantpanel.llm.near_duplicates import near_duplicates
 from plantpanel.llm.url_filter import filter_urls
 from plantpanel.sources.tables import RawTables
 
@@ -45,3 +46,8 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     documents = RawTables(spark, folder).table("documents")
     scored = score_texts(documents, fold(F.col("doc_id")) != 1)
     return scored.select("doc_id", (~F.col("trained_on")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: three-word shingles, similarity 0.85 or more."""
+    return near_duplicates(RawTables(spark, folder).table("documents"), shingle=3, percent=85)

@@ -7,6 +7,8 @@ a 64-bit hash, so rolling word n-grams and sets of them are plain array work.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -62,6 +64,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), offsets
 
 
+def text_slices(texts: pa.Array, size: int = _PIECE) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that hold about ``size`` bytes each, so that work arrays stay small."""
+    ends = text_bytes(texts)[1][1:] + np.arange(len(texts))
+    begin = 0
+    while begin < len(texts):
+        end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + size, "right")))
+        yield begin, min(end, len(texts))
+        begin = end
+
+
 def _piece_end(data: np.ndarray, offsets: np.ndarray, begin: int, end: int, letters: np.ndarray) -> int:
     """Where the piece from ``begin`` ends without cutting a word."""
     size = _PIECE
