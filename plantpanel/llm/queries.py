@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpanel.llm.decontaminate import find_contaminated
 from plantpanel.llm.lm_score import score_texts
+from plantpanel.llm.main_text import extract_main_text
 from plantpanel.llm.mixing import plan_mix
 from plantpanel.llm.near_duplicates import near_duplicates
 from plantpanel.llm.url_filter import filter_urls
@@ -51,3 +53,14 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: three-word shingles, similarity 0.85 or more."""
     return near_duplicates(RawTables(spark, folder).table("documents"), shingle=3, percent=85)
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(RawTables(spark, folder).table("pages"))
+
+
+def find_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited, with the item."""
+    tables = RawTables(spark, folder)
+    return find_contaminated(tables.table("documents"), tables.table("benchmark"))
