@@ -10,13 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpanel.llm.decontaminate import find_contaminated
+from plantpanel.llm.license_scan import scan_licenses
 from plantpanel.llm.lm_score import score_texts
 from plantpanel.llm.main_text import extract_main_text
 from plantpanel.llm.mixing import plan_mix
 from plantpanel.llm.near_duplicates import near_duplicates
+from plantpanel.llm.quality import score_quality
 from plantpanel.llm.url_filter import filter_urls
 from plantpanel.sources.tables import RawTables
 
+#: From this score on a document counts as good.
+GOOD_QUALITY = 0.3
+
 #: Host and path rules of the URL filter, by action.
 URL_RULES = [
     ("allow", "org", "/"),
@@ -64,3 +69,19 @@ def find_test_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited, with the item."""
     tables = RawTables(spark, folder)
     return find_contaminated(tables.table("documents"), tables.table("benchmark"))
+
+
+def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labels outside fold 0."""
+    tables = RawTables(spark, folder)
+    labels = tables.table("labels").filter(fold(F.col("doc_id")) != 0)
+    score = F.col("score")
+    return score_quality(tables.table("documents"), labels).select(
+        "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (score >= GOOD_QUALITY).cast("int").alias("predicted")
+    )
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = scan_licenses(RawTables(spark, folder).table("documents"))
+    return found.withColumnsRenamed({"n_phrases": "n_base", "phrase_labels": "base_labels"})
