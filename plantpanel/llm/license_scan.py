@@ -67,7 +67,9 @@ def scan_licenses(documents: DataFrame, phrases: dict | None = None, notices: di
     # A document is known by its id and a hash of its text, so repeated rows are scanned alike.
     key = F.xxhash64("doc_id", "text").alias("key")
     texts = documents.select(key, text_words(F.col("text")).alias("words"))
-    hits = texts.select("key", "words", F.posexplode(_pairs(F.col("words"))).alias("at", "pair")).join(F.broadcast(places), "pair")
+    # An outer explosion: before an inner one Spark would add a filter that works out all pairs once more.
+    paired = texts.withColumn("text_pairs", _pairs(F.col("words")))
+    hits = paired.select("key", "words", F.posexplode_outer("text_pairs").alias("at", "pair")).join(F.broadcast(places), "pair")
     start = F.col("at") - F.col("place")
     span = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("template_words"))
     votes = (
