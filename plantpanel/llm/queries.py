@@ -15,8 +15,10 @@ from plantpanel.llm.lm_score import score_texts
 from plantpanel.llm.main_text import extract_main_text
 from plantpanel.llm.mixing import plan_mix
 from plantpanel.llm.near_duplicates import near_duplicates
+from plantpanel.llm.nearest import nearest_vectors
 from plantpanel.llm.quality import score_quality
 from plantpanel.llm.url_filter import filter_urls
+from plantpanel.llm.warc import archive_folder, read_archives, write_archives
 from plantpanel.sources.tables import RawTables
 
 #: From this score on a document counts as good.
@@ -85,3 +87,15 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document."""
     found = scan_licenses(RawTables(spark, folder).table("documents"))
     return found.withColumnsRenamed({"n_phrases": "n_base", "phrase_labels": "base_labels"})
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, read back from newly written web archives."""
+    archives = write_archives(RawTables(spark, folder).table("pages"), archive_folder(spark))
+    return read_archives(archives, payloads=False)
+
+
+def find_nearest(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = RawTables(spark, folder).table("embeddings")
+    return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
