@@ -8,13 +8,13 @@ hypergeometric draw splits the exact quotas of all sources between the two
 halves of the shards, so each shard is a fair sample of the whole mix.  Inside
 a shard the documents are shuffled by hash.
 
-The driver holds one row for each source and block.  Their number is bounded by
-``blocks`` plus the number of sources, whatever the size of the data.
+The driver holds one row for each source and block.  A block has five million
+words once the data are large, so 100 TB of text make a few million rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -62,23 +62,35 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
 class Mix:
     """How to mix: the weights that sources take in turn, and the most times a source may repeat.
 
-    ``blocks`` bounds the blocks that the driver plans with, ``shards`` is the
-    number of output shards, and ``seed`` fixes every random choice.
+    There are at least ``blocks`` blocks and ``shards`` output shards, and more of
+    them where one would pass ``block_words`` or ``shard_words`` on average.
+    ``seed`` fixes every random choice.
     """
 
     weights: tuple[float, ...] = (5, 2, 1)
     most: int = 3
     blocks: int = 20_000
     shards: int = 64
+    block_words: int = 5_000_000
+    shard_words: int = 50_000_000
     seed: int = 7
 
+    def sized_for(self, words: int) -> Mix:
+        """The same mix with enough blocks and shards for this many words."""
+        blocks, shards = max(self.blocks, words // self.block_words), max(self.shards, words // self.shard_words)
+        return replace(self, blocks=blocks, shards=shards)
 
-def _allocate(sized: DataFrame, rows: DataFrame, mix: Mix) -> DataFrame:
-    """Add source_size, target, taken and shards to ``rows``; ``sized`` has the same documents' sizes."""
+
+def _allocate(sized: DataFrame, rows: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
+    """``rows`` with source_size, target, taken and shards, and the number of shards.
+
+    ``sized`` has the same documents' sizes.
+    """
     spark = rows.sparkSession
     sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     total = max(1, sum(sizes.values()))
+    mix = mix.sized_for(total)
     target = target_sizes(sizes, mix.weights, mix.most)
     sources = spark.createDataFrame(
         [(s, i, sizes[s], float(target[s]), 1 + mix.blocks * sizes[s] // total) for i, s in enumerate(names)],
@@ -118,7 +130,7 @@ def _allocate(sized: DataFrame, rows: DataFrame, mix: Mix) -> DataFrame:
             F.slice("into", F.lit(1), copies).alias("shards"),
         )
     )
-    return whole.unionByName(part)
+    return whole.unionByName(part), mix.shards
 
 
 def _deal_blocks(filled: list[dict], targets: list[int], mix: Mix) -> list[tuple]:
@@ -157,7 +169,7 @@ def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     The plan depends only on the rows and ``mix``.
     """
     sized = cut_lineage(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    return _allocate(sized, sized, mix)
+    return _allocate(sized, sized, mix)[0]
 
 
 def mix_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -171,13 +183,13 @@ def mix_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     own = [c for c in documents.columns if c not in ("shard", "copy", "taken_words")]
     size = word_count(F.col("text")).alias("size")
     sized = cut_lineage(documents.select("doc_id", "source", size))
-    rows = _allocate(sized, documents.select("doc_id", "source", size, F.struct(*own).alias("row")), mix)
+    rows, shards = _allocate(sized, documents.select("doc_id", "source", size, F.struct(*own).alias("row")), mix)
     copies = rows.select("row", "size", "taken", F.posexplode("shards").alias("copy", "shard"))
     taken = F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size"))
     order = F.xxhash64(F.lit(mix.seed + 2), "row.doc_id", "copy")
     return (
         copies.withColumn("taken_words", taken)
-        .repartition(mix.shards, "shard")
+        .repartition(shards, "shard")
         .sortWithinPartitions("shard", order)
         .select("row.*", "shard", "copy", "taken_words")
     )

@@ -27,8 +27,8 @@ from plantpanel.llm.components import components
 from plantpanel.llm.words import mix, shingle_sets, text_slices, word_hashes
 from plantpanel.session import cut_lineage
 
-#: 20 bands of 5 values: two sets of similarity 0.85 share no bucket once in 100,000 times.
-BANDS, BAND_SIZE = 20, 5
+#: 25 bands of 4 values: two sets of similarity 0.8 share no bucket about twice in a million times.
+BANDS, BAND_SIZE = 25, 4
 _PERMUTATIONS = BANDS * BAND_SIZE // 2
 _FLIP = mix(np.arange(1, _PERMUTATIONS + 1, dtype=np.uint64))
 _SCALE = mix(_FLIP) | np.uint64(1)

@@ -142,7 +142,7 @@ def _search(nearest: int, beam: int):
     return search
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, *, nearest: int = 20, beam: int = 100) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, *, nearest: int = 20, beam: int = 160) -> DataFrame:
     """For each query (vec_id, embedding), the vectors (vec_id, embedding) of the largest inner product.
 
     Returns query_id, rank (from 1), vec_id and score (the product in double

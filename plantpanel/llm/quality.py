@@ -9,17 +9,16 @@ score is the sum of one entry from each table, so it can be read and audited.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantpanel.llm.words import mix, text_bytes, text_slices, word_hashes
-from plantpanel.session import cut_lineage
 
 MEASURES = (
     "log_words",
@@ -185,33 +184,44 @@ def fit(values: np.ndarray, labels: np.ndarray, *, rounds: int = 200, rate: floa
     return model
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, *, sample: int = 20_000) -> DataFrame:
-    """The probability that each document (doc_id, text) is of good quality.
+def learn_quality(documents: DataFrame, labels: DataFrame, *, sample: int = 20_000) -> AdditiveModel:
+    """A model of ``labels`` (doc_id, quality 0 or 1; other values are ignored) from the texts of ``documents``.
 
-    Learns from ``labels`` (doc_id, quality 0 or 1; other values are ignored), at
-    most ``sample`` of them, those whose ids have the lowest hashes.  Only the text
-    enters a score.  Returns doc_id and score, one row for each input row; null and
-    empty texts are scored like others.  Without usable labels all scores are equal.
+    It learns from at most ``sample`` labels, those whose ids have the lowest hashes.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    known = labels.filter("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
+    taught = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("quality", F.xxhash64("doc_id", "text").alias("row"), _measured("text").alias("measures"))
+    rows = taught.orderBy("row", "quality").limit(sample).toPandas()
+    values = np.stack(rows.measures.to_numpy()) if len(rows) else np.zeros((0, len(MEASURES)))
+    return fit(values, rows.quality.to_numpy(np.float64))
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, end in text_slices(batch.column("text")):
-                values = measure(batch.column("text").slice(begin, end - begin))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * len(MEASURES)), pa.array(values.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, end - begin), lists], ["doc_id", "measures"])
 
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = cut_lineage(texts.mapInArrow(measured, f"doc_id {kind}, measures array<double>"))
-    known = labels.filter("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
-    taught = rows.join(F.broadcast(known), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "measures").limit(sample).select("measures", "quality").toPandas()
-    values = np.stack(taught.measures.to_numpy()) if len(taught) else np.zeros((0, len(MEASURES)))
-    model = fit(values, taught.quality.to_numpy(np.float64))
+def _all_measures(texts: pa.Array) -> np.ndarray:
+    parts = [measure(texts.slice(begin, end - begin)) for begin, end in text_slices(texts)]
+    return np.concatenate(parts) if parts else np.zeros((0, len(MEASURES)))
+
+
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _measured(texts: pa.Array) -> pa.Array:
+    values = _all_measures(texts)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * len(MEASURES)), pa.array(values.ravel()))
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column("measures").flatten().to_numpy().reshape(-1, len(MEASURES))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(values))], ["doc_id", "score"])
+def quality_score(text: Column, model: AdditiveModel) -> Column:
+    """The probability that a text is of good quality; a null text is scored as an empty one."""
 
-    return rows.mapInArrow(score, f"doc_id {kind}, score double")
+    @F.arrow_udf(T.DoubleType())
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(_all_measures(texts)))
+
+    return score(text)
+
+
+def score_quality(documents: DataFrame, labels: DataFrame, *, sample: int = 20_000) -> DataFrame:
+    """The probability that each document (doc_id, text) is of good quality: doc_id and score.
+
+    Only the text enters a score.  There is one row for each input row.  Without
+    labels of both kinds all scores are equal.
+    """
+    model = learn_quality(documents, labels, sample=sample)
+    return documents.select("doc_id", quality_score(F.col("text"), model).alias("score"))
