@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantpanel.llm.batches import bound_batches
 from plantpanel.llm.words import ALPHANUMERIC, ngram_hashes, text_slices, word_hashes
 
 _N = 3
@@ -101,6 +102,7 @@ def find_contaminated(documents: DataFrame, items: DataFrame, *, least: float =
     and so do null texts.  Repeated rows give one pair.  No items, no pairs.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     kinds = [df.schema[c].dataType.simpleString() for df, c in ((documents, "doc_id"), (items, "item_id"))]
     items = items.select("item_id", "text").filter("text is not null")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpanel.llm import ppm
+from plantpanel.llm.batches import bound_batches
 from plantpanel.llm.words import text_slices, word_hashes
 from plantpanel.session import cut_lineage
 
@@ -95,6 +96,7 @@ def score_texts(
     only.  Repeated rows are scored each; other columns are not read.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(training, F.lit(False)).alias("trained_on"))
     counted = rows.filter("trained_on").select("text").mapInArrow(_count, "kind string, key long, count long")
     counts = cut_lineage(counted.groupBy("kind", "key").agg(F.sum("count").alias("count")))

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantpanel.llm.batches import bound_batches
+
 #: Names of elements, classes, ids and roles that mark what isn't the article.
 FURNITURE = frozenset(
     """ad ads advert adverts advertisement advertisements advertising aside banner breadcrumb breadcrumbs button
@@ -212,6 +214,7 @@ def extract_main_text(pages: DataFrame, weights: Weights | None = None) -> DataF
     by one space.  A null or empty page has an empty text.  Without ``weights``
     they are learned from the labelled pages in ``pages``.
     """
+    bound_batches(pages.sparkSession)
     weights = weights or learn_weights(pages)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantpanel.llm.batches import bound_batches
 from plantpanel.llm.components import components
 from plantpanel.llm.words import mix, shingle_sets, text_slices, word_hashes
 from plantpanel.session import cut_lineage
@@ -159,6 +160,7 @@ def near_duplicates(documents: DataFrame, *, shingle: int = 5, percent: int = 80
     nothing.  So is a row without doc_id, which is kept.  Repeated rows link with
     each other and share kept.  Other columns are not read.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     signed = cut_lineage(texts.mapInArrow(_sign(shingle), f"doc_id {kind}, n_shingles long, node long, buckets array<long>"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantpanel.llm.batches import bound_batches
 from plantpanel.llm.words import mix, text_bytes, text_slices, word_hashes
 
 MEASURES = (
@@ -189,6 +190,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, *, sample: int = 20_0
 
     It learns from at most ``sample`` labels, those whose ids have the lowest hashes.
     """
+    bound_batches(documents.sparkSession)
     known = labels.filter("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
     taught = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("quality", F.xxhash64("doc_id", "text").alias("row"), _measured("text").alias("measures"))
     rows = taught.orderBy("row", "quality").limit(sample).toPandas()

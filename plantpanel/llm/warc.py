@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpanel.llm.batches import bound_batches
 from plantpanel.session import cut_lineage, work_root
 
 _DICTIONARY_FRAME = 0x184D2A5D
@@ -138,6 +139,7 @@ def write_archives(pages: DataFrame, folder: str, *, least_revisit: int = 1_000,
     at least ``least_revisit`` bytes, that with the largest page_id is a response
     (if it is repeated, each such row), and the others are revisits.
     """
+    bound_batches(pages.sparkSession)
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", html.alias("payload")).withColumn("digest", F.unhex(F.sha1("payload")))
     copies = rows.filter(F.length("payload") >= least_revisit).groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
