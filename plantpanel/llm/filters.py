@@ -6,7 +6,7 @@ not a text are judged each, and rows without doc_id are judged like others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpanel.llm.decontaminate import find_contaminated
@@ -15,11 +15,14 @@ from plantpanel.llm.quality import learn_quality, quality_score
 from plantpanel.session import cut_lineage
 
 _BROADCAST_ROWS = 1_000_000
-_ROW = F.xxhash64("doc_id", "text")
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def _rows(documents: DataFrame) -> DataFrame:
-    return documents.select(_ROW.alias("doc_id"), "text")
+    return documents.select(_row_hash().alias("doc_id"), "text")
 
 
 def _select(documents: DataFrame, rows: DataFrame, how: str) -> DataFrame:
@@ -27,7 +30,7 @@ def _select(documents: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     rows = cut_lineage(rows.select(F.col("doc_id").alias("_row")).distinct())
     if rows.count() <= _BROADCAST_ROWS:
         rows = F.broadcast(rows)
-    return documents.join(rows, _ROW == F.col("_row"), how)
+    return documents.join(rows, _row_hash() == F.col("_row"), how)
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, *, least: float = 0.3) -> DataFrame:
