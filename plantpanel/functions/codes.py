@@ -14,26 +14,32 @@ from plantpanel.functions.text import _col, strip_outer_ws, strip_spaces
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-# Wide enough for every 64-bit integer with 18 fractional digits to spare.
-_EXACT_DECIMAL = "decimal(38,18)"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# The parts of such a number: sign, digits before and after the point, exponent.
+_DECIMAL_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
+# An exponent beyond this is no code; its digits are not written out.
+_MOST_ZEROS = 1_000
 
 # A whole number written with optional '+', leading zeros and a zero fraction;
 # groups: the minus sign and the significant digits.
-_PLAIN_INTEGER = r"^(?:\+|(-))?0*([0-9]+)(?:\.0*)?$"
+_PLAIN_INTEGER = r"^(?:\+|(-))?0*([0-9]+)(?:\.0*)?\z"
 
 
 def _canonical_from_stripped(s: Column, what: str) -> Column:
     """Canonical form of an already stripped code (see ``canonical_code``)."""
     # '-0' and '-000' read as zero, which has no sign.
     plain = F.regexp_replace(F.regexp_replace(s, _PLAIN_INTEGER, "$1$2"), "^-0$", "0")
-    d = s.try_cast(_EXACT_DECIMAL)
+    sign, whole, fraction, power = (F.regexp_extract(s, _DECIMAL_PARTS, i) for i in range(1, 5))
+    beyond = F.when(power.startswith("-"), -(10**9)).when(power != "", 10**9).otherwise(0)
+    # The value is the significant digits times a power of ten; below 1 that leaves a fraction.
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    significant = F.regexp_replace(digits, r"0+\z", "")
+    zeros = F.coalesce(power.try_cast("int"), beyond).cast("long") - F.length(fraction) + F.length(digits) - F.length(significant)
     exact = (
-        F.when(d.isNull(), F.lit(None).cast("string"))
-        .when(d == F.floor(d), d.cast("decimal(38,0)").cast("string"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"fractional {what}: '"), s, F.lit("'"))))
+        F.when(significant == "", F.lit("0"))
+        .when(zeros < 0, F.raise_error(F.concat(F.lit(f"fractional {what}: '"), s, F.lit("'"))))
+        .when(zeros <= _MOST_ZEROS, F.concat(F.when(sign == "-", "-").otherwise(""), significant, F.repeat(F.lit("0"), zeros.cast("int"))))
     )
     return (
         F.when(s.rlike(_PLAIN_INTEGER), plain)
@@ -49,8 +55,8 @@ def canonical_code(c: Column | str, what: str = "code") -> Column:
     empty text and NULL give NULL.  A number with a fractional part fails the
     job, because silently truncating it would merge two different plants.
     Plain integers are handled with string operations; only exponents and
-    fractions go through exact decimal arithmetic, which is exact for every
-    64-bit integer (an exponent form above 20 digits reads as NULL).  On large tables prefer
+    fractions need the digits and the power of ten, also read as text, so no
+    length is rounded (with over 1,000 zeros to write out the code is NULL).  On large tables prefer
     ``with_canonical_code``, which evaluates the trimmed text once per row.
     """
     return _canonical_from_stripped(strip_outer_ws(_col(c)), what)

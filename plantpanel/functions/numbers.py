@@ -15,10 +15,11 @@ def parse_number(c: Column | str) -> Column:
     Every comma is removed and outer spaces are ignored; what remains must be a
     plain decimal number (sign, digits, point, exponent).  Junk such as '.',
     'n/a', 'nan', 'inf', '12d' or empty text gives NULL instead of failing or
-    turning into NaN or infinity.
+    turning into NaN or infinity, and so does a number too large for a double.
     """
     s = strip_spaces(F.regexp_replace(_col(c), ",", ""))
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    number = s.try_cast("double")
+    return F.when(s.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def log_index(c: Column | str) -> Column:

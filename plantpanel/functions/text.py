@@ -19,7 +19,7 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_OUTER_WS = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+_OUTER_WS = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +33,7 @@ def strip_outer_ws(c: Column | str) -> Column:
 
 def strip_spaces(c: Column | str) -> Column:
     """Remove leading and trailing U+0020 spaces only; tabs are kept."""
-    return F.regexp_replace(_col(c), "^ +| +$", "")
+    return F.regexp_replace(_col(c), r"^ +| +\z", "")
 
 
 def clean_name(c: Column | str) -> Column:

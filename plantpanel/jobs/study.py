@@ -186,20 +186,24 @@ def generation_county_year_panel(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def generation_county_year_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """County, year and fuel generation counting each reported figure once, at its latest version.
+#: Plant codes that collect the estimates of many small producers.
+POOLED_PLANTS = ("99999",)
+
+
+def latest_generation(coded: DataFrame, pooled: tuple[str, ...] = POOLED_PLANTS) -> DataFrame:
+    """County, year and fuel generation of ``coded`` rows, counting each reported figure once.
 
-    A figure is a plant, state, period, prime mover and fuel.  Exact repeats
-    and superseded corrections are dropped by keeping, per figure and county
-    row, the row received last (a non-NULL figure, then the greater, winning a
-    tie).  One aggregation per level, partial aggregation map-side, no window.
+    A figure is a plant, state, period, prime mover and fuel; of its versions the
+    one received last counts (a non-NULL figure, then the greater, winning a tie).
+    Plants in ``pooled`` report many separate figures under one such key, so of
+    theirs only exact repeats are dropped.  A plant with several directory rows
+    counts once, in the county with the smallest code.
     """
-    coded = _frames(spark, tables_dir).coded_generation
-    figure = [
-        "facilid", "plant_state", "year", "month", "prime_mover", "fuel_code",
-        "FIPS_state_county_5digit",
-    ]
-    latest = coded.groupBy(*figure).agg(
+    values = ["received_at", "net_generation_mwh", "fuel_consumed_mmbtu"]
+    separate = F.when(F.col("facilid").isin(*pooled), F.struct(*values))
+    latest = coded.groupBy(
+        "facilid", "plant_state", "year", "month", "prime_mover", "fuel_code", separate.alias("_separate")
+    ).agg(
         F.max(
             F.struct(
                 F.col("received_at"),
@@ -208,10 +212,10 @@ def generation_county_year_latest(spark: SparkSession, tables_dir: str) -> DataF
                 F.col("fuel_consumed_mmbtu"),
             )
         ).alias("_latest"),
+        F.min(zero_fill("FIPS_state_county_5digit")).alias("fips_5"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    keyed = latest.withColumn("fips_5", zero_fill("FIPS_state_county_5digit"))
-    return keyed.groupBy("fips_5", "year", "fuel_code").agg(
+    return latest.groupBy("fips_5", "year", "fuel_code").agg(
         F.sum("_latest.net_generation_mwh").alias("net_generation_mwh"),
         F.sum("_latest.fuel_consumed_mmbtu").alias("fuel_consumed_mmbtu"),
         F.count(F.lit(1)).alias("n_figures"),
@@ -219,6 +223,11 @@ def generation_county_year_latest(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def generation_county_year_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County, year and fuel generation counting each reported figure once, at its latest version."""
+    return latest_generation(_frames(spark, tables_dir).coded_generation)
+
+
 # --------------------------------------------------------------------------
 # Estimation
 # --------------------------------------------------------------------------

@@ -1,9 +1,8 @@
 """Two-sided tail probabilities for test statistics.
 
 Evaluated on the driver for a handful of coefficients, after every pass over
-the data has finished.  The Student t probability uses the finite series for
-integer degrees of freedom (Abramowitz and Stegun 26.7.3 and 26.7.4), which is
-exact up to rounding for any df.
+the data has finished.  The Student t probability is an incomplete beta function,
+computed from its small side, so tiny probabilities keep their digits.
 """
 
 from __future__ import annotations
@@ -18,28 +17,33 @@ def normal_two_sided(t: float | None) -> float | None:
     return math.erfc(abs(t) / math.sqrt(2.0))
 
 
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """The continued fraction of the incomplete beta function, for x below (a + 1) / (a + b + 2)."""
+    tiny = 1e-300
+    c, d = 1.0, 1.0 / ((1.0 - (a + b) * x / (a + 1.0)) or tiny)
+    total = d
+    for m in range(1, 10_000):
+        even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        for term in (even, odd):
+            d = 1.0 / ((1.0 + term * d) or tiny)
+            c = (1.0 + term / c) or tiny
+            total *= c * d
+        if abs(c * d - 1.0) < 1e-15:
+            break
+    return total
+
+
 def student_t_two_sided(t: float | None, df: int) -> float | None:
     """P(|T| >= |t|) for Student's t with ``df`` (a positive integer) degrees of freedom."""
     if t is None or math.isnan(t) or df < 1:
         return None
-    theta = math.atan(abs(t) / math.sqrt(df))
-    s, c = math.sin(theta), math.cos(theta)
-    c2 = c * c
-    if df % 2 == 1:
-        # A(t|df) = 2/pi * (theta + sin cos (1 + 2/3 c^2 + ... + (2*4*...*(df-3))/(3*5*...*(df-2)) c^(df-3)))
-        total, term = 0.0, 1.0
-        if df > 1:
-            total = 1.0
-            for k in range(1, (df - 3) // 2 + 1):
-                term *= (2.0 * k) / (2.0 * k + 1.0) * c2
-                total += term
-        inside = theta + s * c * total if df > 1 else theta
-        a = 2.0 / math.pi * inside
-    else:
-        # A(t|df) = sin (1 + 1/2 c^2 + (1*3)/(2*4) c^4 + ... + (1*3*...*(df-3))/(2*4*...*(df-2)) c^(df-2))
-        total, term = 1.0, 1.0
-        for k in range(1, (df - 2) // 2 + 1):
-            term *= (2.0 * k - 1.0) / (2.0 * k) * c2
-            total += term
-        a = s * total
-    return min(1.0, max(0.0, 1.0 - a))
+    if t == 0:
+        return 1.0
+    if math.isinf(t):
+        return 0.0
+    a, b, x, rest = df / 2.0, 0.5, df / (df + t * t), t * t / (df + t * t)
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) - a * math.log1p(t * t / df) + b * math.log(rest))
+    if x < (a + 1.0) / (a + b + 2.0):
+        return min(1.0, front * _beta_fraction(a, b, x) / a)
+    return max(0.0, 1.0 - front * _beta_fraction(b, a, rest) / b)

@@ -31,10 +31,12 @@ from plantpanel.sources.tables import CAPACITY_RECORDS, GENERATION_RECORDS, RawT
 PANEL_STAGE = "county_year_panel"
 
 
-def _record_stream(raw: RawTables, name: str, files_per_batch: int) -> DataFrame:
+def _record_stream(raw: RawTables, name: str, files_per_batch: int | None) -> DataFrame:
     """A file stream over a table: its folder of part files, or a single stored file."""
     schema = raw.table(name).schema
-    reader = raw.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = raw.spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = raw.path(name)
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in path and os.path.isfile(local):
@@ -44,7 +46,7 @@ def _record_stream(raw: RawTables, name: str, files_per_batch: int) -> DataFrame
 
 
 def start_generation_geocoding(
-    raw: RawTables, output: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
+    raw: RawTables, output: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Start the streaming location and name join of generation records into ``output``."""
     lookup = crosswalk.county_name_lookup(
@@ -65,7 +67,7 @@ def start_generation_geocoding(
 
 
 def geocode_generation_stream(
-    spark: SparkSession, tables_dir: str, root: str, files_per_batch: int = 1
+    spark: SparkSession, tables_dir: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Process every generation record file that has arrived and return the coded table.
 
@@ -82,7 +84,7 @@ def geocode_generation_stream(
 
 
 def start_capacity_panel(
-    raw: RawTables, store: StageStore, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
+    raw: RawTables, store: StageStore, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Start the streaming county-year capacity panel, publishing snapshots to ``store``."""
     lookup = crosswalk.county_name_lookup(
@@ -108,7 +110,7 @@ def start_capacity_panel(
 
 
 def capacity_panel_stream(
-    spark: SparkSession, tables_dir: str, root: str, files_per_batch: int = 1
+    spark: SparkSession, tables_dir: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Fold every capacity record file that has arrived into the panel and return it.
 

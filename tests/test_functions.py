@@ -155,3 +155,30 @@ _WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0        
 )
 def test_clean_name_follows_upper_then_strip(spark, values):
     assert _apply(spark, values, clean_name) == [v.upper().strip() for v in values]
+
+
+def test_codes_and_numbers_are_exact(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from plantpanel.functions.codes import canonical_code
+    from plantpanel.functions.numbers import parse_number
+    from plantpanel.functions.text import strip_spaces
+
+    def value(of, text):
+        return spark.createDataFrame([(text,)], "x string").select(of(F.col("x"))).first()[0]
+
+    codes = {"1e25": "1" + "0" * 25, "12.50e1": "125", "-3e2": "-300", "0e-9": "0", "0.00": "0", "1e99999": None, "7e0\n": "7"}
+    assert {c: value(canonical_code, c) for c in codes} == codes
+    for fractional in ("1e-20", "7.00000000000000000001", "12.5"):
+        with pytest.raises(PySparkException):
+            value(canonical_code, fractional)
+    assert [value(parse_number, x) for x in ("1e400", "12\n", " 1,200.5 ")] == [None, None, 1200.5]
+    assert value(strip_spaces, " abc \n") == "abc \n"
+
+
+def test_small_probabilities_keep_their_digits():
+    from plantpanel.operators.pvalues import student_t_two_sided
+
+    assert student_t_two_sided(10, 2) == pytest.approx(1 - 10 / 102**0.5, rel=1e-9)  # closed form for 2 degrees
+    assert student_t_two_sided(10, 2_500) == pytest.approx(4.1163e-23, rel=1e-4)

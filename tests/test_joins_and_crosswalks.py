@@ -91,29 +91,22 @@ def test_approximate_plant_counts_within_three_percent(spark, tables_dir):
         assert abs(approx[source] - n) <= 0.03 * n
 
 
-def test_latest_generation_figures_match_a_brute_force(spark, tables_dir):
-    from collections import defaultdict
-
+def test_latest_generation_counts_each_figure_once(spark):
     from plantpanel.jobs import study
-    from plantpanel.plans.pipeline import StudyFrames
-    from plantpanel.sources.tables import RawTables
-
-    coded = StudyFrames(RawTables(spark, tables_dir)).coded_generation.collect()
-    best = {}
-    for r in coded:
-        key = (r.facilid, r.plant_state, r.year, r.month, r.prime_mover, r.fuel_code, r.FIPS_state_county_5digit)
-        rank = (r.received_at, r.net_generation_mwh is not None, r.net_generation_mwh or 0.0)
-        if key not in best or rank > best[key][0]:
-            best[key] = (rank, r)
-    expected = defaultdict(float)
-    for _, r in best.values():
-        fips = r.FIPS_state_county_5digit.strip().zfill(5) if r.FIPS_state_county_5digit else None
-        expected[(fips, r.year, r.fuel_code)] += r.net_generation_mwh or 0.0
-    got = {(r.fips_5, r.year, r.fuel_code): r.net_generation_mwh or 0.0
-           for r in study.generation_county_year_latest(spark, tables_dir).collect()}
-    assert set(got) == set(expected)
-    for k, v in expected.items():
-        assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)), k
+
+    # Made-up figures: plant, county, received on day, generation.
+    rows = [
+        ("1", "01003", 1, 10.0), ("1", "01003", 1, 10.0), ("1", "01003", 9, 12.0),  # a repeat and a correction
+        ("2", "01005", 1, 5.0), ("2", "1003", 1, 5.0),  # one plant in two counties
+        ("99999", None, 1, 7.0), ("99999", None, 1, 8.0), ("99999", None, 2, 8.0), ("99999", None, 2, 8.0),
+    ]
+    coded = spark.createDataFrame(
+        [(p, "AL", 2020, 1, "ST", "NG", c, d, g, 1.0) for p, c, d, g in rows],
+        "facilid string, plant_state string, year int, month int, prime_mover string, fuel_code string, "
+        "FIPS_state_county_5digit string, received_at int, net_generation_mwh double, fuel_consumed_mmbtu double",
+    )
+    got = {r.fips_5: (r.net_generation_mwh, r.n_figures, r.n_rows) for r in study.latest_generation(coded).collect()}
+    assert got == {"01003": (17.0, 2, 5), None: (23.0, 3, 4)}
 
 
 @settings(max_examples=25, deadline=None)
