@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantpanel.session import cut_lineage
+
 #: Phrases that must stand word for word, with their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -79,6 +81,7 @@ def scan_licenses(documents: DataFrame, phrases: dict | None = None, notices: di
         .groupBy("key", "template", "label", "exact", "start", (F.size("template_words") - 1).alias("pairs"))
         .agg(F.count_distinct("place").alias("votes"))
     )
+    votes = cut_lineage(votes)  # read twice, and few
     near = Window.partitionBy("key", "template").orderBy("start").rangeBetween(-2, 2)
     notice = votes.filter("not exact").withColumn("share", F.least(F.lit(1.0), F.sum("votes").over(near) / F.col("pairs")))
     found = votes.filter("exact and votes = pairs").withColumn("share", F.lit(1.0)).unionByName(notice.filter(F.col("share") >= NOTICE_SHARE))
