@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpanel.llm.batches import bound_batches
+from plantpanel.llm.sampling import bounded_sample
 
 #: Names of elements, classes, ids and roles that mark what isn't the article.
 FURNITURE = frozenset(
@@ -186,9 +187,9 @@ def main_text(page: str | None, weights: Weights) -> str:
 
 
 def learn_weights(pages: DataFrame, sample: int = 2_000) -> Weights:
-    """Weights from at most ``sample`` labelled pages, those with the lowest hash of their html."""
-    labelled = pages.filter(F.regexp_count(F.lower("html"), F.lit(r"<article[\s>]")) == 1).select("html")
-    rows = labelled.orderBy(F.xxhash64("html")).limit(sample).collect()
+    """Weights from the labelled pages among a sample of at most ``sample`` pages."""
+    some = bounded_sample(pages.select("page_id", "url", "html"), ["page_id", "url"], sample)
+    rows = some.filter(F.regexp_count(F.lower("html"), F.lit(r"<article[\s>]")) == 1).select("html").collect()
     inside, outside, words = Counter(), Counter(), Counter()
     for row in rows:
         for block in blocks(row["html"]):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantpanel.llm.batches import bound_batches
+from plantpanel.llm.sampling import bounded_sample
 from plantpanel.llm.words import mix, text_bytes, text_slices, word_hashes
 
 MEASURES = (
@@ -188,10 +189,10 @@ def fit(values: np.ndarray, labels: np.ndarray, *, rounds: int = 200, rate: floa
 def learn_quality(documents: DataFrame, labels: DataFrame, *, sample: int = 20_000) -> AdditiveModel:
     """A model of ``labels`` (doc_id, quality 0 or 1; other values are ignored) from the texts of ``documents``.
 
-    It learns from at most ``sample`` labels, those whose ids have the lowest hashes.
+    It learns from at most ``sample`` labels, chosen by a hash.
     """
     bound_batches(documents.sparkSession)
-    known = labels.filter("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
+    known = bounded_sample(labels.filter("quality in (0, 1)").select("doc_id", "quality"), ["doc_id", "quality"], sample)
     taught = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("quality", F.xxhash64("doc_id", "text").alias("row"), _measured("text").alias("measures"))
     rows = taught.orderBy("row", "quality").limit(sample).toPandas()
     values = np.stack(rows.measures.to_numpy()) if len(rows) else np.zeros((0, len(MEASURES)))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpanel.llm.batches import bound_batches
+from plantpanel.llm.sampling import bounded_sample
 from plantpanel.session import cut_lineage, work_root
 
 _DICTIONARY_FRAME = 0x184D2A5D
@@ -123,7 +124,8 @@ def read_frames(source) -> Iterator[bytes]:
 
 def train_dictionary(pages: DataFrame, *, sample: int = 500, size: int = 1 << 15) -> bytes:
     """A dictionary from the beginnings of at most ``sample`` pages; empty if they are too few or too short."""
-    rows = pages.select(F.substring("html", 1, 1 << 14).alias("html")).filter("html != ''").orderBy(F.xxhash64("html")).limit(sample).collect()
+    some = bounded_sample(pages.select("page_id", "url", F.substring("html", 1, 1 << 14).alias("html")), ["page_id", "url"], sample)
+    rows = some.filter("html != ''").select("html").collect()
     texts = [r["html"].encode() for r in rows]
     if len(texts) < 50 or sum(map(len, texts)) < 10 * size:
         return b""
