@@ -17,6 +17,7 @@ from plantpanel.operators.joins import anti_join
 from plantpanel.plans import crosswalk, geocoding
 from plantpanel.plans.panels import source_column
 from plantpanel.plans.pipeline import StudyFrames
+from plantpanel.plans.plants import figure_versions
 from plantpanel.sources.tables import RawTables
 
 
@@ -229,9 +230,6 @@ def capacity_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-GENERATION_KEY = ["plant_state", "year", "month", "prime_mover", "fuel_code"]
-
-
 def generation_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generation figures reported more than once for one plant, period, prime mover and fuel.
 
@@ -239,31 +237,5 @@ def generation_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows received at that instant a non-NULL figure, then the greater, wins.
     """
     gen = RawTables(spark, tables_dir).generation_records
-    keyed = with_canonical_code(
-        gen.select("facilid", *GENERATION_KEY, "net_generation_mwh", "received_at"),
-        "facilid",
-        what="plant code",
-    )
-    latest = F.max(
-        F.struct(
-            F.col("received_at"),
-            F.col("net_generation_mwh").isNotNull(),
-            F.col("net_generation_mwh"),
-        )
-    )
-    grouped = keyed.groupBy("facilid", *GENERATION_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        distinct_with_null("net_generation_mwh").alias("n_values"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-        latest.alias("_latest"),
-    )
-    return grouped.where(F.col("n_rows") > 1).select(
-        "facilid",
-        *GENERATION_KEY,
-        "n_rows",
-        "n_values",
-        "first_received_at",
-        "last_received_at",
-        F.col("_latest.net_generation_mwh").alias("latest_net_generation_mwh"),
-    )
+    keyed = with_canonical_code(gen, "facilid", what="plant code")
+    return figure_versions(keyed).where(F.col("n_rows") > 1)

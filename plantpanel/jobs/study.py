@@ -19,6 +19,7 @@ from plantpanel.operators.fixed_effects import demean_two_way
 from plantpanel.plans import crosswalk, estimation, geocoding, panels
 from plantpanel.plans.estimation import COUNTY_YEAR, PLANT_LEVEL
 from plantpanel.plans.pipeline import StudyFrames
+from plantpanel.plans.plants import POOLED_PLANTS
 from plantpanel.session import job_folder
 from plantpanel.sources import stata
 from plantpanel.sources.staging import StageStore
@@ -186,10 +187,6 @@ def generation_county_year_panel(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-#: Plant codes that collect the estimates of many small producers.
-POOLED_PLANTS = ("99999",)
-
-
 def latest_generation(coded: DataFrame, pooled: tuple[str, ...] = POOLED_PLANTS) -> DataFrame:
     """County, year and fuel generation of ``coded`` rows, counting each reported figure once.
 

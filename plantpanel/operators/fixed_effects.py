@@ -301,6 +301,7 @@ def demean_two_way(
 class TermResult:
     term: str
     omitted: bool
+    determined: bool = True  # the data admit only one value of the coefficient
     coef: float | None = None
     se_uncorrected: float | None = None
     se_dummy: float | None = None
@@ -379,6 +380,19 @@ def _kept_terms(gram: np.ndarray, centred: np.ndarray) -> list[bool]:
     return flags
 
 
+def _determined_terms(gram: np.ndarray, centred: np.ndarray) -> list[bool]:
+    """Terms whose coefficient is the same in every least-squares solution.
+
+    A term is undetermined if some combination of terms that includes it is
+    absorbed by the effects, whichever of those terms a fit would leave out.
+    """
+    varies = centred > 0
+    scale = np.where(varies, 1.0 / np.sqrt(np.where(varies, centred, 1.0)), 0.0)
+    values, vectors = np.linalg.eigh(gram * np.outer(scale, scale))
+    absorbed = vectors[:, values <= COLLINEARITY_TOL]
+    return list(varies & ((absorbed**2).sum(axis=1) < 1e-6))
+
+
 def fit_two_way(
     df: DataFrame,
     *,
@@ -437,6 +451,7 @@ def fit_two_way(
             centred = np.array([float(r[f"_svv{i}"]) - n * mean[i] ** 2 for i in range(m)])
             gram = rr[1:, 1:]
             flags = _kept_terms(gram, centred[1:]) if k else []
+            determined = _determined_terms(gram, centred[1:]) if k else []
             kept = [j for j in range(k) if flags[j]]
             b = np.zeros(k)
             if kept:
@@ -448,7 +463,12 @@ def fit_two_way(
                 n_years=eff.n_periods.get(key, 0),
                 k_requested=k,
                 terms=[
-                    TermResult(term=regressors[j], omitted=not flags[j], coef=float(b[j]) if flags[j] else None)
+                    TermResult(
+                        term=regressors[j],
+                        omitted=not flags[j],
+                        determined=bool(determined[j]),
+                        coef=float(b[j]) if flags[j] else None,
+                    )
                     for j in range(k)
                 ],
             )

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from plantpanel.operators.fixed_effects import FixedEffectsFit, fit_two_way, stack_outcomes
 from plantpanel.operators.singletons import PruneReport, prune_singletons, restrict_to_cells
-from plantpanel.plans.panels import OUTCOMES, REGRESSORS
+from plantpanel.plans.panels import CUTOFF_YEAR, OUTCOMES, REGRESSORS
 
 UNIT = "fips_5"
 TIME = "year"
@@ -158,6 +158,55 @@ PRUNE_SCHEMA = T.StructType(
 )
 
 
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("dep_var", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("coef", T.DoubleType()),
+        T.StructField("se", T.DoubleType()),
+        T.StructField("t", T.DoubleType()),
+        T.StructField("pval", T.DoubleType()),
+    ]
+)
+
+
+def event_study_rows(panel: DataFrame, cutoff: int = CUTOFF_YEAR) -> list[tuple]:
+    """The effect of the shale index on each outcome by year, against the last year before ``cutoff``.
+
+    ``panel`` is a written county-year panel; it is read once for its years and
+    once for the fit.  The base year (the first year, if none lies before the
+    cutoff) has coefficient 0.  A coefficient that the data do not determine is
+    NULL, as are standard errors that too few counties or rows allow.
+    """
+    years = sorted(r[TIME] for r in panel.select(TIME).distinct().collect())
+    if not years:
+        return []
+    base = max((y for y in years if y < cutoff), default=years[0])
+    terms = {f"index_{y}": y for y in years if y != base}
+    rows = [(o, base, 0.0, None, None, None) for o in OUTCOMES]
+    if not terms:
+        return rows
+    by_year = panel.select(
+        UNIT,
+        TIME,
+        *OUTCOMES,
+        *[F.when(F.col(TIME) == y, F.col("shale_index")).otherwise(0.0).alias(name) for name, y in terms.items()],
+    )
+    fit = fit_two_way(
+        stack_outcomes(by_year, OUTCOMES, UNIT, TIME, list(terms)),
+        y="y",
+        regressors=list(terms),
+        unit=UNIT,
+        time=TIME,
+        by=["dep_var"],
+    )
+    for group in fit.groups:
+        for term in group.terms:
+            stats = _term_stats(group, term, COUNTY_YEAR) if term.determined else (None,) * 4
+            rows.append((group.key[0], terms[term.term], *stats))
+    return rows
+
+
 def _term_stats(group, term, preset: Preset):
     if term.omitted:
         return None, None, None, None

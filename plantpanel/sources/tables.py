@@ -9,6 +9,7 @@ CAPACITY_RECORDS = "capacity_records"
 GENERATION_RECORDS = "generation_records"
 CODE_SHEET_ROWS = "code_sheet_rows"
 SHALE_SCORES = "shale_scores"
+COUNTY_ADJACENCY = "county_adjacency"
 
 
 class RawTables:
@@ -46,3 +47,7 @@ class RawTables:
     @property
     def shale_scores(self) -> DataFrame:
         return self.table(SHALE_SCORES)
+
+    @property
+    def county_adjacency(self) -> DataFrame:
+        return self.table(COUNTY_ADJACENCY)
