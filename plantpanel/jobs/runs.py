@@ -52,12 +52,13 @@ def csv_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write coded capacity rows as a CSV folder with a header, then read them back.
 
     Only an empty field reads back as NULL here, so text such as 'n/a' or
-    'nan' in the rows survives the round trip.
+    'nan' in the rows survives the round trip.  Each run's folder replaces the
+    one before it for readers, who ask the store for the latest.
     """
     coded = without_markers(StudyFrames(RawTables(spark, tables_dir)).coded_capacity)
     store = StageStore(spark, job_folder(spark, "csv_sink"))
-    committed = store.write("coded_capacity_csv", coded, format="csv", options=csv.WRITE_OPTIONS)
-    return csv.read_csv_typed(spark, committed.path, CODED_CAPACITY_TYPES, missing=[""])
+    store.write("coded_capacity_csv", coded, format="csv", options=csv.WRITE_OPTIONS)
+    return csv.read_csv_typed(spark, store.latest("coded_capacity_csv").path, CODED_CAPACITY_TYPES, missing=[""])
 
 
 def stata_shard_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,17 +60,18 @@ def county_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def plant_code_audit(located: DataFrame, raw: RawTables) -> dict:
+def plant_code_audit(located: DataFrame, raw: RawTables) -> DataFrame:
     """Distinct canonical plant codes of a written located table and of the directory.
 
     NULL counts as one value.  The located table already holds canonical codes
     and repeats do not change a distinct count, so one column is read.
     """
-    facts = located.agg(distinct_with_null("facilid").alias("n")).first()["n"]
-    directory = geocoding.directory(raw.plant_locations).agg(
-        distinct_with_null("Plant_Code").alias("n")
-    ).first()["n"]
-    return {"distinct_plants_facts": facts, "distinct_plants_directory": directory}
+    inputs = {"records": located.select("facilid"), "directory": geocoding.directory(raw.plant_locations).select("Plant_Code")}
+    counts = [
+        df.agg(F.lit(name).alias("input"), distinct_with_null(df.columns[0]).alias("distinct_plants"))
+        for name, df in inputs.items()
+    ]
+    return counts[0].unionByName(counts[1])
 
 
 def write_located(store: StageStore, stage: str, located: DataFrame) -> dict:
@@ -102,7 +103,7 @@ def locate_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "locate_capacity")
     write_located(store, "located_capacity", frames.located_capacity)
     located = store.read("located_capacity")
-    log.info("plant codes: %s", plant_code_audit(located, frames.raw))
+    store.write("plant_codes", plant_code_audit(located, frames.raw))
     return located
 
 
@@ -112,7 +113,7 @@ def locate_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "locate_generation")
     write_located(store, "located_generation", frames.located_generation)
     located = store.read("located_generation")
-    log.info("plant codes: %s", plant_code_audit(located, frames.raw))
+    store.write("plant_codes", plant_code_audit(located, frames.raw))
     return located
 
 

@@ -22,6 +22,8 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantpanel.session import cut_lineage
+
 # Lookup tables with at most this many rows are broadcast.  Lookups here are
 # directories and crosswalks whose rows are a few hundred bytes, so the bound
 # keeps a broadcast well under a hundred megabytes.
@@ -33,7 +35,6 @@ BROADCAST_CONF = "plantpanel.broadcast.maxRows"
 # single shuffle task receives a hot key (a pseudo-plant, NULL codes).
 DEFAULT_HOT_KEY_ROWS = 5_000_000
 HOT_KEY_CONF = "plantpanel.join.hotKeyRows"
-MAX_HOT_KEYS = 64
 
 
 def broadcast_max_rows(df: DataFrame) -> int:
@@ -59,14 +60,6 @@ def _hot_key_rows(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_HOT_KEY_ROWS
 
 
-def _key_match(cols: list[Column], key: tuple, safe: list[bool]) -> Column:
-    cond = None
-    for c, v, s in zip(cols, key, safe):
-        term = c.eqNullSafe(F.lit(v)) if (s or v is None) else c == F.lit(v)
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def _as_pairs(keys: Iterable[str | tuple[str, str]]) -> list[tuple[str, str]]:
     return [(k, k) if isinstance(k, str) else (k[0], k[1]) for k in keys]
 
@@ -133,40 +126,33 @@ def lookup_join(
 def _split_hot_keys(left, r, pairs, tmp, safe, join, bound) -> DataFrame:
     """Shuffle join with hot left keys split off and joined against a broadcast.
 
-    One aggregation over the left key columns (partial, map-side) finds keys
-    holding at least the hot-key threshold of rows; their right rows are few
-    and are broadcast after the usual size check.  Every other row takes the
+    One aggregation over the left key columns (partial, map-side) finds the keys
+    holding at least the hot-key threshold of rows, however many there are.
+    Rows are told apart by a join with that short table; the right rows of hot keys
+    are broadcast after the usual size check.  Every other row takes the
     shuffle join, where adaptive execution still splits any remaining skew.
     """
     if left.isStreaming:
         # A stream's keys are unknown ahead of time; adaptive execution handles its skew.
         return join(left, r)
     left_keys = [lk for lk, _ in pairs]
-    threshold = _hot_key_rows(left)
-    hot = (
-        left.groupBy(*left_keys)
+    marks = [f"__hk{i}" for i in range(len(pairs))]
+    hot = cut_lineage(
+        left.groupBy(*[F.col(k).alias(h) for k, h in zip(left_keys, marks)])
         .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= threshold)
-        .orderBy(F.col("_n").desc())
-        .limit(MAX_HOT_KEYS)
-        .collect()
+        .where(F.col("_n") >= _hot_key_rows(left))
+        .drop("_n")
     )
-    if not hot:
+    if hot.isEmpty():
         return join(left, r)
-    flags = [lk in safe for lk in left_keys]
-    keys = [tuple(row[k] for k in left_keys) for row in hot]
-    on_left = None
-    on_right = None
-    for key in keys:
-        lm = _key_match([F.col(k) for k in left_keys], key, flags)
-        rm = _key_match([F.col(t) for t in tmp], key, flags)
-        on_left = lm if on_left is None else on_left | lm
-        on_right = rm if on_right is None else on_right | rm
-    hot_left = left.where(on_left)
-    cold_left = left.where(~on_left | on_left.isNull())
-    hot_right = r.where(on_right)
-    hot_right = bounded_broadcast(hot_right, bound)
-    return join(cold_left, r).unionByName(join(hot_left, hot_right))
+    hot = bounded_broadcast(hot, bound)
+
+    def part(df: DataFrame, keys: list[str], how: str) -> DataFrame:
+        return df.join(hot, [df[k].eqNullSafe(hot[h]) for k, h in zip(keys, marks)], how)
+
+    hot_right = bounded_broadcast(part(r, tmp, "left_semi"), bound)
+    cold = join(part(left, left_keys, "left_anti"), r)
+    return cold.unionByName(join(part(left, left_keys, "left_semi"), hot_right))
 
 
 def anti_join(

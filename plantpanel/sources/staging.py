@@ -53,6 +53,20 @@ class Committed:
     metrics: dict = field(default_factory=dict)
 
 
+def _newest(spark: SparkSession, stage: str, folder: str) -> Committed | None:
+    """The last commit among the markers in ``folder``; None if there is no such folder."""
+    try:
+        found = spark.read.schema(MARKER_SCHEMA).json(folder)
+        m = found.orderBy(F.col("committed_at").desc()).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if m is None:
+        return None
+    return Committed(stage, m["path"], m["format"], int(m["rows"]), json.loads(m["metrics"] or "{}"))
+
+
 class StageStore:
     """Stage outputs of one run under ``root``; pass the same ``run_id`` to resume a run."""
 
@@ -73,14 +87,14 @@ class StageStore:
         """The newest committed attempt of ``stage`` in this run, if any."""
         if stage in self._known:
             return self._known[stage]
-        try:
-            markers = self.spark.read.schema(MARKER_SCHEMA).json(self._commit_path(stage)).collect()
-        except AnalysisException:
-            return None
-        if not markers:
-            return None
-        m = max(markers, key=lambda r: r["path"])
-        return Committed(stage, m["path"], m["format"], int(m["rows"]), json.loads(m["metrics"] or "{}"))
+        return _newest(self.spark, stage, self._commit_path(stage))
+
+    def latest(self, stage: str) -> Committed | None:
+        """The newest committed output of ``stage`` over all runs under this root, if any.
+
+        This is where readers find a table that every run replaces.
+        """
+        return _newest(self.spark, stage, f"{self.root}/{stage}/commits")
 
     def write(
         self,
@@ -100,9 +114,9 @@ class StageStore:
         attempt = new_id()
         path = self._data_path(stage, attempt)
         counter = Observation(f"{stage}-rows-{attempt}")
-        out = df.observe(counter, F.count(F.lit(1)).alias("rows"))
-        if sort_by:
-            out = out.orderBy(*sort_by)
+        # Counted after the sort: sampling for its ranges reads the rows before it as well.
+        out = df.orderBy(*sort_by) if sort_by else df
+        out = out.observe(counter, F.count(F.lit(1)).alias("rows"))
         out.write.format(format).options(**(options or {})).mode("errorifexists").save(path)
         metrics: dict = {}
         for obs in observations:

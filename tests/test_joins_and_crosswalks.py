@@ -122,6 +122,18 @@ def test_validated_left_join_keeps_row_count(spark, left_rows, right_keys):
     assert out.count() == len(left_rows)
 
 
+def test_any_number_of_hot_keys_is_split_off(spark):
+    left = spark.range(1000).selectExpr("cast(id % 100 as string) k", "id v")
+    right = spark.range(200).selectExpr("cast(id % 150 as string) k", "id w")
+    spark.conf.set("plantpanel.join.hotKeyRows", "5")
+    try:
+        out = lookup_join(left, right, ["k"], marker="_m", max_broadcast_rows=10).collect()
+    finally:
+        spark.conf.unset("plantpanel.join.hotKeyRows")
+    expected = {(v, w) for v in range(1000) for w in range(200) if v % 100 == w % 150}
+    assert len(out) == len(expected) and {(r["v"], r["w"]) for r in out} == expected
+
+
 def test_hot_keys_split_off_when_the_lookup_is_not_broadcast(spark):
     from conftest import assert_same_rows
 

@@ -41,6 +41,32 @@ def test_csv_missing_markers(spark):
     assert csv.read_csv_text(spark, path).collect()[0] == (None, None, None, "12d", ".")
 
 
+def test_inferred_types_ignore_missing_markers(spark):
+    df = spark.createDataFrame(
+        [
+            ("01001", "5", "1.5", "2020-01-02 03:04:05", None, "7"),
+            ("36061", "n/a", "2", None, None, "x"),
+            ("36061", "-7", "NA", None, None, "1e3"),
+        ],
+        "code string, whole string, part string, at string, empty string, mixed string",
+    )
+    path = os.path.join(_fresh(), "out")
+    df.write.options(**csv.WRITE_OPTIONS).csv(path)
+    back = csv.read_csv_inferred(spark, path)
+    assert [t for _, t in back.dtypes] == ["string", "bigint", "double", "timestamp", "string", "string"]
+    assert sorted(r["whole"] or 0 for r in back.collect()) == [-7, 0, 5]
+
+
+def test_sorted_stage_counts_its_rows_and_readers_see_the_latest_run(spark):
+    root = _fresh()
+    for n in (50, 30):
+        written = StageStore(spark, root).write("t", spark.range(n).repartition(4), format="csv", sort_by=["id"])
+        assert written.rows == n
+    reader = StageStore(spark, root)
+    assert spark.read.csv(reader.latest("t").path).count() == 30
+    assert reader.committed("t") is None and reader.latest("other") is None
+
+
 def test_clean_headers_and_clash(spark):
     path = os.path.join(_fresh(), "out")
     spark.createDataFrame([("1", "2")], "`Plant Code` string, `FIPS_5` string").write.options(
