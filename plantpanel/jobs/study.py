@@ -20,7 +20,7 @@ from plantpanel.plans import crosswalk, estimation, geocoding, panels
 from plantpanel.plans.estimation import COUNTY_YEAR, PLANT_LEVEL
 from plantpanel.plans.pipeline import StudyFrames
 from plantpanel.plans.plants import POOLED_PLANTS
-from plantpanel.session import job_folder
+from plantpanel.session import cut_lineage, job_folder
 from plantpanel.sources import stata
 from plantpanel.sources.staging import StageStore
 from plantpanel.sources.tables import RawTables
@@ -250,11 +250,8 @@ def county_year_did_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _both_fits(spark: SparkSession, tables_dir: str):
-    frames = _frames(spark, tables_dir)
-    return (
-        estimation.fit_county_year(frames.county_year_panel),
-        estimation.fit_plant_level(frames.plant_level_panel),
-    )
+    cells = cut_lineage(_frames(spark, tables_dir).capacity_cells)
+    return estimation.fit_county_year(panels.sum_to_counties(cells)), estimation.fit_plant_level(cells)
 
 
 def fe_tidy_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,14 +277,12 @@ def absorbed_regressors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_se_conventions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uncorrected and both corrected clustered SEs of shale_post on three samples."""
-    frames = _frames(spark, tables_dir)
+    cells = cut_lineage(_frames(spark, tables_dir).capacity_cells)
+    panel = panels.sum_to_counties(cells)
     fits = [
-        ("county_year_pooled", estimation.fit_county_year(frames.county_year_panel)),
-        (
-            "county_year_dropped",
-            estimation.fit_county_year(frames.county_year_panel, drop_missing_unit=True),
-        ),
-        ("plant_level", estimation.fit_plant_level(frames.plant_level_panel)),
+        ("county_year_pooled", estimation.fit_county_year(panel)),
+        ("county_year_dropped", estimation.fit_county_year(panel, drop_missing_unit=True)),
+        ("plant_level", estimation.fit_plant_level(cells)),
     ]
     rows = [r for name, fit in fits for r in estimation.convention_rows(fit, name)]
     return estimation.as_frame(spark, rows, estimation.CONVENTIONS_SCHEMA)
@@ -295,19 +290,19 @@ def cluster_se_conventions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plant_level_did(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plant-level fits of coal, gas and renewable capacity as a side-by-side table."""
-    fit = estimation.fit_plant_level(_frames(spark, tables_dir).plant_level_panel)
+    fit = estimation.fit_plant_level(_frames(spark, tables_dir).capacity_cells)
     return estimation.regression_table(spark, fit, PLANT_LEVEL)
 
 
 def singleton_pruned_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of each outcome's plant-level sample left after repeated singleton removal."""
-    _, cells, _ = estimation.pruned_sample(_frames(spark, tables_dir).plant_level_panel)
+    _, cells, _ = estimation.pruned_sample(_frames(spark, tables_dir).capacity_cells)
     return cells.select("dep_var", "fips_5", F.col("year").cast("int").alias("year"), "n_rows")
 
 
 def singleton_removal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How repeated singleton removal shrinks each outcome's plant-level sample."""
-    _, _, report = estimation.pruned_sample(_frames(spark, tables_dir).plant_level_panel)
+    _, _, report = estimation.pruned_sample(_frames(spark, tables_dir).capacity_cells)
     return estimation.as_frame(spark, estimation.prune_rows(report), estimation.PRUNE_SCHEMA)
 
 

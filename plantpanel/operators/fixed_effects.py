@@ -4,37 +4,38 @@ Model, per group of ``by`` (typically one group per outcome)::
 
     y = x'b + unit effect + time effect + e,  clustered by unit
 
-Units (counties) are many and periods (years) few, so both effects are removed
-exactly, without iteration (Frisch-Waugh-Lovell):
-
-1. Aggregate the sample to cells: count ``n_gt`` and sums ``s_gt`` per unit
-   and period.  Only this table, a few rows per unit, is reused.
-2. Cells are hash-partitioned by unit; each task accumulates its units'
-   share of the T x T normal-equation matrix
-   ``A[t,u] = 1(t=u) n_t - sum_g n_gt n_gu / n_g`` and right-hand sides
-   ``r[t] = S_t - sum_g n_gt m_g`` with NumPy (a dense matrix product per
-   partition, never pairs of rows), and a grouped sum adds the partitions.
-   Only these T x T summaries reach the driver, which solves
-   ``A gamma = r`` by least squares.
-3. Unit effects ``alpha_g = m_g - sum_t n_gt gamma_t / n_g`` and residuals
-   ``z - alpha_g - gamma_t`` are computed back in Spark with a join to the
-   unit table and a broadcast of the period table.
-4. One aggregation gives X'X and X'y of the residualised variables; a second,
+Rows that share unit, period and regressors enter every formula only by their
+number, their mean outcome and the squared deviations from it.  One aggregation
+reduces the data to these cells; all later steps read the cells.
+
+Both effects are removed exactly, without iteration (Frisch-Waugh-Lovell).  The
+dimension with fewer values (here called periods) gives the equations, the other
+(units) is eliminated:
+
+1. Units are dealt to blocks; for each block one task adds up its share of the
+   T x T matrix ``A[t,u] = 1(t=u) n_t - sum_g n_gt n_gu / n_g`` and right-hand
+   sides ``r[t] = S_t - sum_g n_gt m_g`` as a dense matrix product, never pairs
+   of rows, and a grouped sum adds the blocks.  The driver solves ``A gamma = r``
+   by least squares.
+2. Unit effects ``alpha_g = m_g - sum_t n_gt gamma_t / n_g`` and residuals
+   ``z - alpha_g - gamma_t`` are computed back in Spark.
+3. One aggregation gives X'X and X'y of the residualised variables; a second,
    grouped by cluster, gives cluster scores, and sums of their outer products.
 
-Everything that grows with rows or units stays distributed; the driver sees
-T x T and k x k matrices.  Results are invariant to row order and partitioning.
+The driver sees k x k matrices and one square matrix of the smaller dimension;
+everything else stays distributed.  Results are invariant to row order and
+partitioning.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
-from typing import Iterator, Sequence
+from typing import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,10 +43,11 @@ from plantpanel.operators.joins import broadcast_max_rows, join_on_columns
 from plantpanel.operators.pvalues import normal_two_sided, student_t_two_sided
 from plantpanel.session import cut_lineage
 
-MAX_PERIODS = 2000
 COLLINEARITY_TOL = 1e-9
 
 _ALL = "__all"
+# Numbers in the dense matrix of one block of units.
+_BLOCK_NUMBERS = 1 << 22
 
 
 class EmptySampleError(ValueError):
@@ -57,35 +59,57 @@ class EmptySampleError(ValueError):
 # --------------------------------------------------------------------------
 
 
-def stack_outcomes(
-    df: DataFrame,
+def outcome_sums(outcomes: Sequence[str]) -> list[Column]:
+    """Aggregates with all that a fit needs of each outcome: its rows, mean and squared deviations."""
+    sums = []
+    for o in outcomes:
+        y = F.col(o).cast("double")
+        rows = F.count(y)
+        sums += [rows.alias(f"{o}_rows"), F.avg(y).alias(f"{o}_mean"), (rows * F.var_pop(y)).alias(f"{o}_ss")]
+    return sums
+
+
+def stack_sums(
+    groups: DataFrame,
     outcomes: Sequence[str],
     unit: str,
     time: str,
     regressors: Sequence[str],
     label: str = "dep_var",
-    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per input row and outcome: ``label, unit, time, y, regressors``.
+    """Cells of each outcome, from rows grouped to at least ``unit, time, regressors``.
 
-    Rows missing the outcome, a regressor or the time are left out per outcome,
-    so each outcome gets its own complete-case sample from a single scan.
-    A NULL unit is kept: it is a group of its own.
+    ``groups`` holds the ``outcome_sums``.  Returns ``label, unit, time, n_rows, y,
+    y_ss, regressors``: the rows, their mean outcome and its squared deviations.
+    Rows missing the outcome, a regressor or the time are left out per outcome, so
+    each has its own complete-case sample.  A NULL unit is a group of its own.
     """
     per_outcome = F.array(
-        *[F.struct(F.lit(o).alias(label), F.col(o).cast("double").alias("y")) for o in outcomes]
-    )
-    stacked = df.select(
-        F.col(unit),
-        F.col(time),
-        *[F.col(x).cast("double").alias(x) for x in regressors],
-        *[F.col(c) for c in extra],
-        F.inline(per_outcome),
+        *[
+            F.struct(
+                F.lit(o).alias(label),
+                F.col(f"{o}_rows").alias("n_rows"),
+                F.col(f"{o}_mean").alias("y"),
+                F.col(f"{o}_ss").alias("y_ss"),
+            )
+            for o in outcomes
+        ]
     )
-    complete = F.col("y").isNotNull() & F.col(time).isNotNull()
-    for x in regressors:
-        complete = complete & F.col(x).isNotNull()
-    return stacked.where(complete).select(label, unit, time, "y", *regressors, *extra)
+    stacked = groups.dropna(subset=[time, *regressors]).select(unit, time, *regressors, F.inline(per_outcome))
+    return stacked.where("n_rows > 0").select(label, unit, time, "n_rows", "y", "y_ss", *regressors)
+
+
+def stack_outcomes(
+    df: DataFrame,
+    outcomes: Sequence[str],
+    unit: str,
+    time: str,
+    regressors: Sequence[str],
+    label: str = "dep_var",
+) -> DataFrame:
+    """The cells of ``stack_sums`` from plain rows, in one aggregation for all outcomes."""
+    keys = [F.col(unit), F.col(time), *[F.col(x).cast("double").alias(x) for x in regressors]]
+    return stack_sums(df.groupBy(*keys).agg(*outcome_sums(outcomes)), outcomes, unit, time, regressors, label)
 
 
 # --------------------------------------------------------------------------
@@ -99,14 +123,15 @@ class TwoWayEffects:
 
     by: list[str]
     n_vars: int
-    periods: list
-    gamma: DataFrame  # by, _t, _g0.._g{m-1}
-    alpha: DataFrame  # by, _u, _a0.._a{m-1}
-    n_periods: dict  # by-key tuple -> number of periods with rows
-    n_units: int = 0  # units over all groups, the row count of ``alpha``
+    solved: str  # the dimension with fewer values, _t or _u
+    other: str
+    gamma: DataFrame  # by, solved, _g0.._g{m-1}
+    alpha: DataFrame  # by, other, _a0.._a{m-1}
+    n_units: dict  # by-key tuple -> number of units
+    n_periods: dict  # by-key tuple -> number of periods
 
 
-def _prepared(df: DataFrame, by: Sequence[str], unit: str, time: str, variables: Sequence[str]):
+def _prepared(df: DataFrame, by: Sequence[str], unit: str, time: str, variables: Sequence[str], *more: Column):
     by = list(by)
     cols = [F.col(b) for b in by]
     if not by:
@@ -117,6 +142,7 @@ def _prepared(df: DataFrame, by: Sequence[str], unit: str, time: str, variables:
         F.col(unit).alias("_u"),
         F.col(time).alias("_t"),
         *[F.col(v).cast("double").alias(f"_v{i}") for i, v in enumerate(variables)],
+        *more,
     )
     return out, by
 
@@ -125,141 +151,128 @@ def _key(row, by) -> tuple:
     return tuple(row[b] for b in by)
 
 
-def _partial_system(by: list[str], m: int):
-    """Per partition of cells (all cells of a unit together): partial sums of the T x T system.
+def value_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> list[dict]:
+    """For each column the number of its values, NULL being one, by group key."""
+    found = rows.groupBy(*by).agg(
+        *[(F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(f"_n{i}") for i, c in enumerate(columns)]
+    ).collect()
+    return [{_key(r, by): int(r[f"_n{i}"]) for r in found} for i in range(len(columns))]
+
 
-    Emits long rows ``by, kind, i, j, v``: ``q`` = sum_g n_gi n_gj / n_g,
-    ``p`` = sum_g n_gi s_g(j) / n_g, ``n`` = n_i, ``s`` = S_i(j), and ``g`` the
-    number of units.  Periods are emitted by value, so no period index is
-    needed up front.
+def _partial_system(by: list[str], m: int, solved: str, other: str):
+    """One block's share of the normal equations, as rows ``by, i, j, k, v``.
+
+    ``j`` is set for entries of the matrix, ``k`` for those of right-hand side k.
     """
-    cols = [*by, "kind", "i", "j", "v"]
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
-        for key, grp in groups:
-            key = key if isinstance(key, tuple) else (key,)
-            units, unit_index = pd.factorize(grp["_u"], use_na_sentinel=False)
-            t_codes, t_values = pd.factorize(grp["_t"], use_na_sentinel=False)
-            if len(t_values) > MAX_PERIODS:
-                raise ValueError(f"more than {MAX_PERIODS} periods in one two-way fit")
-            n = grp["_n"].to_numpy(dtype="float64")
-            s = grp[[f"_s{i}" for i in range(m)]].to_numpy(dtype="float64")
-            w = np.zeros((len(unit_index), len(t_values)))
-            np.add.at(w, (units, t_codes), n)
-            sg = np.zeros((len(unit_index), m))
-            np.add.at(sg, units, s)
-            wd = w / w.sum(axis=1)[:, None]
-            q = wd.T @ w
-            p = wd.T @ sg
-            st = np.zeros((len(t_values), m))
-            np.add.at(st, t_codes, s)
-            nt = w.sum(axis=0)
-            tv = list(t_values)
-            out = [(*key, "g", tv[0], 0, float(len(unit_index)))]
-            for a, ta in enumerate(tv):
-                out += [(*key, "q", ta, tb, q[a, b]) for b, tb in enumerate(tv)]
-                out += [(*key, "p", ta, j, p[a, j]) for j in range(m)]
-                out += [(*key, "s", ta, j, st[a, j]) for j in range(m)]
-                out.append((*key, "n", ta, 0, nt[a]))
-            yield pd.DataFrame(out, columns=cols)
+
+    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
+        units, unit_values = pd.factorize(pdf[other], use_na_sentinel=False)
+        codes, values = pd.factorize(pdf[solved], use_na_sentinel=False)
+        n = pdf["_n"].to_numpy("float64")
+        s = pdf[[f"_s{i}" for i in range(m)]].to_numpy("float64")
+        w = np.zeros((len(unit_values), len(values)))
+        np.add.at(w, (units, codes), n)
+        sums = np.zeros((len(unit_values), m))
+        np.add.at(sums, units, s)
+        share = (w / w.sum(axis=1)[:, None]).T
+        right = -share @ sums
+        np.add.at(right, codes, s)
+        size = len(values)
+        values = pd.Series(values, dtype=pdf[solved].dtype)
+        at = np.arange(size)
+        matrix = pd.DataFrame(
+            {
+                "i": values.take(np.repeat(at, size)).array,
+                "j": values.take(np.tile(at, size)).array,
+                "k": -1,
+                "v": (np.diag(w.sum(axis=0)) - share @ w).ravel(),
+            }
+        )
+        sides = pd.DataFrame(
+            {
+                "i": values.take(np.repeat(at, m)).array,
+                "j": values.take(np.repeat(at, m)).array,
+                "k": np.tile(np.arange(m), size),
+                "v": right.ravel(),
+            }
+        )
+        out = pd.concat([matrix, sides], ignore_index=True)
+        for b in by:
+            out[b] = pdf[b].iloc[0]
+        return out[[*by, "i", "j", "k", "v"]]
 
     return partial
 
 
 def two_way_effects(sample: DataFrame, by: list[str], m: int) -> TwoWayEffects:
-    """Solve for unit and period effects of ``_v0.._v{m-1}`` in a prepared sample."""
+    """Solve for unit and period effects of ``_v0.._v{m-1}`` in a written sample with weights ``_w``."""
     spark = sample.sparkSession
+    n_units, n_periods = value_counts(sample, by, ["_u", "_t"])
+    most_units, most_periods = max(n_units.values(), default=0), max(n_periods.values(), default=0)
+    solved, other = ("_t", "_u") if most_periods <= most_units else ("_u", "_t")
+    size = max(1, min(most_units, most_periods))
+    blocks = math.ceil(max(most_units, most_periods) / max(size, _BLOCK_NUMBERS // size)) or 1
+
     cells = sample.groupBy(*by, "_u", "_t").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v{i}").alias(f"_s{i}") for i in range(m)]
+        F.sum("_w").alias("_n"), *[F.sum(F.col("_w") * F.col(f"_v{i}")).alias(f"_s{i}") for i in range(m)]
     )
-    cells = cut_lineage(cells)
-
-    t_type = sample.schema["_t"].dataType
+    fields = [sample.schema[b] for b in by]
+    value_type = sample.schema[solved].dataType
     system_schema = T.StructType(
-        [T.StructField(b, sample.schema[b].dataType, True) for b in by]
-        + [
-            T.StructField("kind", T.StringType()),
-            T.StructField("i", t_type),
-            T.StructField("j", t_type),
-            T.StructField("v", T.DoubleType()),
-        ]
+        [T.StructField(f.name, f.dataType) for f in fields]
+        + [T.StructField("i", value_type), T.StructField("j", value_type)]
+        + [T.StructField("k", T.IntegerType()), T.StructField("v", T.DoubleType())]
     )
-    if not isinstance(t_type, T.IntegralType):
-        raise TypeError(f"periods must be integers, got {t_type.simpleString()}")
-    partials = (
-        cells.repartition(*by, "_u")
-        .mapInPandas(_partial_system(by, m), system_schema)
-        .groupBy(*by, "kind", "i", "j")
+    system = (
+        cells.groupBy(*by, F.pmod(F.xxhash64(other), F.lit(blocks)).alias("_block"))
+        .applyInPandas(_partial_system(by, m, solved, other), system_schema)
+        .groupBy(*by, "i", "j", "k")
         .agg(F.sum("v").alias("v"))
-        .collect()
+        .toArrow()
+        .to_pandas(integer_object_nulls=True)
     )
 
-    systems: dict[tuple, dict] = {}
-    n_units = 0
-    for r in partials:
-        if r["kind"] == "g":
-            n_units += int(r["v"])
-        else:
-            systems.setdefault(_key(r, by), []).append(r)
-
     gamma_rows = []
-    n_periods = {}
-    periods_all: set = set()
-    for key, entries in systems.items():
-        periods = sorted({r["i"] for r in entries if r["kind"] == "n"})
-        periods_all.update(periods)
-        index = {p_: a for a, p_ in enumerate(periods)}
-        n_t = len(periods)
-        a_mat = np.zeros((n_t, n_t))
-        rhs = np.zeros((n_t, m))
-        for r in entries:
-            kind, i = r["kind"], index[r["i"]]
-            if kind == "q":
-                a_mat[i, index[r["j"]]] -= r["v"]
-            elif kind == "n":
-                a_mat[i, i] += r["v"]
-            elif kind == "s":
-                rhs[i, int(r["j"])] += r["v"]
-            else:
-                rhs[i, int(r["j"])] -= r["v"]
-        gam = np.linalg.lstsq(a_mat, rhs, rcond=1e-11)[0] if n_t else np.zeros((0, m))
-        n_periods[key] = n_t
-        for a, p_ in enumerate(periods):
-            gamma_rows.append((*key, p_, *[float(g) for g in gam[a]]))
-    periods = sorted(periods_all)
-
-    by_fields = [sample.schema[b] for b in by]
+    for _, part in system.groupby(by, dropna=False, sort=False):
+        key = tuple(None if pd.isna(x) else x for x in part[by].astype(object).iloc[0])
+        codes, values = pd.factorize(pd.concat([part["i"], part["j"]]), use_na_sentinel=False)
+        rows, columns = np.split(codes, 2)
+        k, v = part["k"].to_numpy(), part["v"].to_numpy()
+        matrix, right = np.zeros((len(values), len(values))), np.zeros((len(values), m))
+        inner = k < 0
+        matrix[rows[inner], columns[inner]] = v[inner]
+        right[rows[~inner], k[~inner]] = v[~inner]
+        effects = np.linalg.lstsq(matrix, right, rcond=1e-11)[0]
+        gamma_rows += [
+            (*key, None if pd.isna(x) else x, *e) for x, e in zip(pd.Series(values).astype(object), effects.tolist())
+        ]
     gamma_schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in by_fields]
-        + [T.StructField("_t", sample.schema["_t"].dataType, True)]
-        + [T.StructField(f"_g{i}", T.DoubleType(), True) for i in range(m)]
+        [T.StructField(f.name, f.dataType) for f in fields]
+        + [T.StructField(solved, value_type)]
+        + [T.StructField(f"_g{i}", T.DoubleType()) for i in range(m)]
     )
     gamma = spark.createDataFrame(gamma_rows, gamma_schema)
 
-    with_gamma = join_on_columns(cells, gamma, [*by, "_t"], null_safe=["_t"], broadcast="always")
-    alpha = with_gamma.groupBy(*by, "_u").agg(
+    with_gamma = join_on_columns(sample, gamma, [*by, solved], null_safe=[*by, solved], broadcast="always")
+    alpha = with_gamma.groupBy(*by, other).agg(
         *[
-            ((F.sum(f"_s{i}") - F.sum(F.col("_n") * F.col(f"_g{i}"))) / F.sum("_n")).alias(f"_a{i}")
+            (F.sum(F.col("_w") * (F.col(f"_v{i}") - F.col(f"_g{i}"))) / F.sum("_w")).alias(f"_a{i}")
             for i in range(m)
         ]
     )
-    return TwoWayEffects(by, m, periods, gamma, alpha, n_periods, n_units)
+    return TwoWayEffects(by, m, solved, other, gamma, alpha, n_units, n_periods)
 
 
 def residualize(sample: DataFrame, eff: TwoWayEffects) -> DataFrame:
     """Add ``_r{i} = _v{i} - alpha(unit) - gamma(period)`` to a prepared sample."""
     by = eff.by
-    # The unit table's size is known from the system pass, so no job checks it.
-    small = eff.n_units <= broadcast_max_rows(sample)
+    # The effects' numbers are known, so no job checks them.
+    rows = sum((eff.n_units if eff.other == "_u" else eff.n_periods).values())
+    small = rows <= broadcast_max_rows(sample)
     joined = join_on_columns(
-        sample, eff.alpha, [*by, "_u"], null_safe=["_u"], broadcast="always" if small else None
+        sample, eff.alpha, [*by, eff.other], null_safe=[*by, eff.other], broadcast="always" if small else None
     )
-    joined = join_on_columns(joined, eff.gamma, [*by, "_t"], null_safe=["_t"], broadcast="always")
+    joined = join_on_columns(joined, eff.gamma, [*by, eff.solved], null_safe=[*by, eff.solved], broadcast="always")
     return joined.select(
         *sample.columns,
         *[
@@ -283,7 +296,7 @@ def demean_two_way(
     on unbalanced panels with any number of rows per cell; rows with a NULL
     variable are not expected (filter first).
     """
-    prepared, keys = _prepared(df, by, unit, time, variables)
+    prepared, keys = _prepared(df, by, unit, time, variables, F.lit(1.0).alias("_w"))
     prepared = cut_lineage(prepared)
     eff = two_way_effects(prepared, keys, len(variables))
     resid = residualize(prepared, eff)
@@ -405,11 +418,13 @@ def fit_two_way(
 ) -> FixedEffectsFit:
     """Least squares of ``y`` on ``regressors`` with unit and time effects, per ``by`` group.
 
+    ``df`` holds cells as ``stack_outcomes`` gives them: ``n_rows`` rows with mean
+    outcome ``y`` and squared deviations ``y_ss``.  Cells may repeat.
+
     ``expected_groups`` lists the ``by`` values that must each have a
     non-empty sample; a missing one fails the fit rather than dropping out.
 
-    ``df`` is the estimation sample: rows with NULL ``y``, regressors or time
-    must already be removed.  Standard errors are clustered by ``unit`` and
+    Standard errors are clustered by ``unit`` and
     reported uncorrected and with both small-sample factors
     ``G/(G-1) (N-1)/(N-K)``: ``dummy`` counts every design column
     (``K = G + T - 1 + requested terms``), ``nested`` counts kept terms and
@@ -419,16 +434,18 @@ def fit_two_way(
     k = len(regressors)
     m = k + 1
     spark = df.sparkSession
-    sample, keys = _prepared(df, by, unit, time, [y, *regressors])
+    weights = F.col("n_rows").cast("double").alias("_w"), F.col("y_ss").alias("_ss")
+    sample, keys = _prepared(df, by, unit, time, [y, *regressors], *weights)
     sample = cut_lineage(sample)
     eff = two_way_effects(sample, keys, m)
     resid = residualize(sample, eff).persist()
     try:
-        moments = [F.count(F.lit(1)).alias("_N")]
-        moments += [F.sum(f"_v{i}").alias(f"_sv{i}") for i in range(m)]
-        moments += [F.sum(F.col(f"_v{i}") * F.col(f"_v{i}")).alias(f"_svv{i}") for i in range(m)]
+        w = F.col("_w")
+        moments = [F.sum(w).alias("_N"), F.sum("_ss").alias("_within")]
+        moments += [F.sum(w * F.col(f"_v{i}")).alias(f"_sv{i}") for i in range(m)]
+        moments += [F.sum(w * F.col(f"_v{i}") * F.col(f"_v{i}")).alias(f"_svv{i}") for i in range(m)]
         moments += [
-            F.sum(F.col(f"_r{i}") * F.col(f"_r{j}")).alias(f"_rr{i}_{j}")
+            F.sum(w * F.col(f"_r{i}") * F.col(f"_r{j}")).alias(f"_rr{i}_{j}")
             for i in range(m)
             for j in range(i, m)
         ]
@@ -449,6 +466,8 @@ def fit_two_way(
                     rr[i, j] = rr[j, i] = float(r[f"_rr{i}_{j}"])
             mean = np.array([float(r[f"_sv{i}"]) / n for i in range(m)])
             centred = np.array([float(r[f"_svv{i}"]) - n * mean[i] ** 2 for i in range(m)])
+            # Deviations within cells add to the outcome's squares alone.
+            centred[0] += float(r["_within"])
             gram = rr[1:, 1:]
             flags = _kept_terms(gram, centred[1:]) if k else []
             determined = _determined_terms(gram, centred[1:]) if k else []
@@ -459,8 +478,8 @@ def fit_two_way(
             fit = GroupFit(
                 key=key,
                 n_obs=n,
-                n_clusters=0,
-                n_years=eff.n_periods.get(key, 0),
+                n_clusters=eff.n_units[key],
+                n_years=eff.n_periods[key],
                 k_requested=k,
                 terms=[
                     TermResult(
@@ -473,8 +492,6 @@ def fit_two_way(
                 ],
             )
             fit._gram, fit._kept, fit._b, fit._mean = gram, kept, b, mean  # type: ignore[attr-defined]
-            sse = rr[0, 0] - 2 * b @ rr[1:, 0] + b @ gram @ b
-            fit._sse_est = sse  # type: ignore[attr-defined]
             tss = centred[0]
             fits[key] = fit
             fit._tss = tss  # type: ignore[attr-defined]
@@ -491,11 +508,11 @@ def fit_two_way(
             e = e - F.col(f"_b{j}") * F.col(f"_r{j + 1}")
         with_e = with_b.withColumn("_e", e)
         per_cluster = with_e.groupBy(*keys, "_u").agg(
-            *[F.sum(F.col(f"_r{j + 1}") * F.col("_e")).alias(f"_u{j}") for j in range(k)],
-            F.sum("_e").alias("_E"),
-            F.sum(F.col("_e") * F.col("_e")).alias("_ee"),
+            *[F.sum(w * F.col(f"_r{j + 1}") * F.col("_e")).alias(f"_u{j}") for j in range(k)],
+            F.sum(w * F.col("_e")).alias("_E"),
+            F.sum(w * F.col("_e") * F.col("_e") + F.col("_ss")).alias("_ee"),
         )
-        score_aggs = [F.count(F.lit(1)).alias("_G"), F.sum("_ee").alias("_sse")]
+        score_aggs = [F.sum("_ee").alias("_sse")]
         score_aggs += [
             F.sum(F.col(f"_u{i}") * F.col(f"_u{j}")).alias(f"_uu{i}_{j}")
             for i in range(k)
@@ -509,9 +526,7 @@ def fit_two_way(
 
     for key, fit in fits.items():
         s = score_rows[key]
-        g = int(s["_G"])
-        fit.n_clusters = g
-        n, t_count = fit.n_obs, fit.n_years
+        n, g, t_count = fit.n_obs, fit.n_clusters, fit.n_years
         sse = float(s["_sse"])
         fit.r2 = (1.0 - sse / fit._tss) if fit._tss > 0 else None  # type: ignore[attr-defined]
         kept, gram, b, mean = fit._kept, fit._gram, fit._b, fit._mean  # type: ignore[attr-defined]

@@ -18,7 +18,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpanel.operators.joins import join_on_columns
+from plantpanel.operators.joins import broadcast_max_rows, join_on_columns
 from plantpanel.session import cut_lineage
 
 
@@ -44,25 +44,26 @@ def _sizes(cells: DataFrame, by: Sequence[str], unit: str, time: str) -> dict[tu
 
 
 def prune_singletons(
-    sample: DataFrame, unit: str, time: str, by: Sequence[str] = ()
+    sample: DataFrame, unit: str, time: str, by: Sequence[str] = (), rows: str | None = None
 ) -> tuple[DataFrame, list[PruneReport]]:
     """Cells ``by, unit, time, n_rows`` left after repeated singleton removal, and a report.
 
     Each round removes, at once, every cell whose unit or period holds exactly
     one row at the round's start; ``rounds`` counts rounds that removed rows.
+    A row of ``sample`` stands for as many as its column ``rows`` says, if named.
     """
     by = list(by)
-    cells = sample.groupBy(*by, unit, time).agg(F.count(F.lit(1)).alias("n_rows"))
+    cells = sample.groupBy(*by, unit, time).agg(F.sum(rows or F.lit(1)).alias("n_rows"))
     cells = cut_lineage(cells)
     start = _sizes(cells, by, unit, time)
     rounds = {k: 0 for k in start}
+    few_periods = sum(periods for _, _, periods in start.values()) <= broadcast_max_rows(cells)
     while True:
         unit_rows = cells.groupBy(*by, unit).agg(F.sum("n_rows").alias("_unit_rows"))
         period_rows = cells.groupBy(*by, time).agg(F.sum("n_rows").alias("_period_rows"))
         marked = join_on_columns(cells, unit_rows, [*by, unit], null_safe=[*by, unit])
-        # One row per group and period: bounded by the periods cap, so no size check.
         marked = join_on_columns(
-            marked, period_rows, [*by, time], null_safe=[*by, time], broadcast="always"
+            marked, period_rows, [*by, time], null_safe=[*by, time], broadcast="always" if few_periods else None
         )
         marked = marked.withColumn(
             "_drop", (F.col("_unit_rows") == 1) | (F.col("_period_rows") == 1)

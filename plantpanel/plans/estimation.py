@@ -13,8 +13,7 @@ clustered by county, for ``y`` in coal, gas and renewable capacity.
 
 ``shale_index`` and ``post`` vary only by county and by year, so the effects
 absorb them; they are reported as omitted.  All three outcomes are fitted in
-one set of passes: the panel is stacked by outcome and every aggregation is
-grouped by ``dep_var``.
+one set of passes over cells (county, year, outcome), never over plant rows.
 """
 
 from __future__ import annotations
@@ -26,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantpanel.operators.fixed_effects import FixedEffectsFit, fit_two_way, stack_outcomes
+from plantpanel.operators.fixed_effects import FixedEffectsFit, fit_two_way, stack_outcomes, stack_sums
 from plantpanel.operators.singletons import PruneReport, prune_singletons, restrict_to_cells
-from plantpanel.plans.panels import CUTOFF_YEAR, OUTCOMES, REGRESSORS
+from plantpanel.plans.panels import CUTOFF_YEAR, OUTCOMES, REGRESSORS, treatment_columns
+from plantpanel.session import cut_lineage
 
 UNIT = "fips_5"
 TIME = "year"
@@ -47,18 +47,24 @@ COUNTY_YEAR = Preset("county_year", "dummy", "normal", False)
 PLANT_LEVEL = Preset("plant_level", "nested", "t", True)
 
 
-def stacked_sample(panel: DataFrame, drop_missing_unit: bool = False) -> DataFrame:
-    """Complete rows per outcome, stacked with a ``dep_var`` column."""
+def county_sample(panel: DataFrame, drop_missing_unit: bool = False) -> DataFrame:
+    """Cells of each outcome's sample of the county-year panel."""
     if drop_missing_unit:
         panel = panel.where(F.col(UNIT).isNotNull())
     return stack_outcomes(panel, OUTCOMES, UNIT, TIME, REGRESSORS)
 
 
-def pruned_sample(plant_panel: DataFrame) -> tuple[DataFrame, DataFrame, list[PruneReport]]:
-    """Plant-level sample after singleton removal: (rows, surviving cells, report)."""
-    stacked = stacked_sample(plant_panel, drop_missing_unit=True)
-    cells, report = prune_singletons(stacked, UNIT, TIME, by=["dep_var"])
-    return restrict_to_cells(stacked, cells, UNIT, TIME, by=["dep_var"]), cells, report
+def plant_sample(cells: DataFrame) -> DataFrame:
+    """Cells of each outcome's sample of plants with a county code, from ``capacity_cells``."""
+    coded = cells.where("plant_fips_5 is not null").drop(UNIT).withColumnRenamed("plant_fips_5", UNIT)
+    return stack_sums(treatment_columns(coded), OUTCOMES, UNIT, TIME, REGRESSORS)
+
+
+def pruned_sample(cells: DataFrame) -> tuple[DataFrame, DataFrame, list[PruneReport]]:
+    """The plant-level sample after singleton removal: (its cells, their row counts, report)."""
+    sample = cut_lineage(plant_sample(cells))
+    left, report = prune_singletons(sample, UNIT, TIME, by=["dep_var"], rows="n_rows")
+    return restrict_to_cells(sample, left, UNIT, TIME, by=["dep_var"]), left, report
 
 
 def fit_sample(sample: DataFrame) -> FixedEffectsFit:
@@ -74,12 +80,12 @@ def fit_sample(sample: DataFrame) -> FixedEffectsFit:
 
 
 def fit_county_year(panel: DataFrame, drop_missing_unit: bool = False) -> FixedEffectsFit:
-    return fit_sample(stacked_sample(panel, drop_missing_unit))
+    return fit_sample(county_sample(panel, drop_missing_unit))
 
 
-def fit_plant_level(plant_panel: DataFrame) -> FixedEffectsFit:
-    rows, _, _ = pruned_sample(plant_panel)
-    return fit_sample(rows)
+def fit_plant_level(cells: DataFrame) -> FixedEffectsFit:
+    sample, _, _ = pruned_sample(cells)
+    return fit_sample(sample)
 
 
 # --------------------------------------------------------------------------

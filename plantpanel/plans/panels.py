@@ -15,13 +15,14 @@ rows without a county code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from plantpanel.functions.codes import code_by_type
 from plantpanel.functions.numbers import log_index, parse_number, post_indicator
 from plantpanel.operators.cleaning import require_columns
+from plantpanel.operators.fixed_effects import outcome_sums
 
 CUTOFF_YEAR = 2010
 
@@ -71,7 +72,7 @@ def require_study_columns(df: DataFrame, table: str = "capacity table") -> DataF
     return require_columns(df, [source_column(k) for k in STUDY_SOURCES.values()], table)
 
 
-def _zero_if_empty_sum(c) -> F.Column:
+def _zero_if_empty_sum(c) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
@@ -93,17 +94,24 @@ def county_year_panel(scored: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame
     year fails the job.
     """
     require_study_columns(scored)
-    year = F.when(F.col("year").isNotNull(), F.col("year")).otherwise(
-        F.raise_error(F.lit("capacity row without a year"))
-    )
-    parsed = scored.select(
-        "fips_5",
-        year.cast("int").alias("year"),
+    return sum_to_counties(scored.select("fips_5", F.col("year").cast("int").alias("year"), *_measures()), cutoff)
+
+
+def _measures() -> list[Column]:
+    """The study's capacity columns, parsed, and both scores."""
+    return [
         *[parse_number(source_column(k)).alias(name) for name, k in STUDY_SOURCES.items()],
         F.col("shale_valScoreW_sum").cast("double").alias("shale_valScoreW_sum"),
         F.col("shale_valScoreM_max").cast("double").alias("shale_valScoreM_max"),
+    ]
+
+
+def sum_to_counties(parsed: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame:
+    """The county-year panel from parsed rows or from ``capacity_cells``."""
+    year = F.when(F.col("year").isNotNull(), F.col("year")).otherwise(
+        F.raise_error(F.lit("capacity row without a year")).cast("int")
     )
-    panel = parsed.groupBy("fips_5", "year").agg(
+    panel = parsed.groupBy("fips_5", year.alias("year")).agg(
         *[_zero_if_empty_sum(name).alias(name) for name in STUDY_SOURCES],
         F.max("shale_valScoreW_sum").alias("shale_valScoreW_sum"),
         F.max("shale_valScoreM_max").alias("shale_valScoreM_max"),
@@ -112,6 +120,24 @@ def county_year_panel(scored: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame
     return treatment_columns(panel, cutoff).select(*PANEL_COLUMNS)
 
 
+def capacity_cells(scored: DataFrame) -> DataFrame:
+    """Scored capacity reduced, in one pass, to what the fits on either panel need.
+
+    One row per county code as each panel reads it (``fips_5``, ``plant_fips_5``),
+    year and county score: summed capacity and, for each outcome, its plant rows,
+    their mean and squared deviations.
+    """
+    require_study_columns(scored)
+    parsed = scored.select(
+        "fips_5", plant_fips(scored).alias("plant_fips_5"), F.col("year").cast("int").alias("year"), *_measures()
+    ).withColumn("cap_re", F.col("cap_wind") + F.col("cap_solar"))
+    return parsed.groupBy("fips_5", "plant_fips_5", "year", "shale_valScoreW_sum").agg(
+        *[F.sum(name).alias(name) for name in STUDY_SOURCES],
+        F.max("shale_valScoreM_max").alias("shale_valScoreM_max"),
+        *outcome_sums(OUTCOMES),
+    )
+
+
 def county_year_all_sources(scored: DataFrame) -> DataFrame:
     """County-year sums of all twelve capacity sources and the row count."""
     return scored.groupBy("fips_5", F.col("year").cast("int").alias("year")).agg(
@@ -143,9 +169,7 @@ def plant_level_panel(scored: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame
         "utilid",
         "fips_5",
         F.col("year").cast("int").alias("year"),
-        *[parse_number(source_column(k)).alias(name) for name, k in STUDY_SOURCES.items()],
-        F.col("shale_valScoreW_sum").cast("double").alias("shale_valScoreW_sum"),
-        F.col("shale_valScoreM_max").cast("double").alias("shale_valScoreM_max"),
+        *_measures(),
     ).withColumn("cap_re", F.col("cap_wind") + F.col("cap_solar"))
     return treatment_columns(rows, cutoff).select("facilid", "utilid", *PANEL_COLUMNS)
 

@@ -63,6 +63,11 @@ class StudyFrames:
     def plant_level_panel(self) -> DataFrame:
         return panels.plant_level_panel(geocoding.without_markers(self.scored_capacity))
 
+    @cached_property
+    def capacity_cells(self) -> DataFrame:
+        """Scored capacity reduced to what the fits on either panel need."""
+        return panels.capacity_cells(geocoding.without_markers(self.scored_capacity))
+
     # Generation -----------------------------------------------------------
     @cached_property
     def located_generation(self) -> DataFrame:

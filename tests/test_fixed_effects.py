@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plantpanel.operators import fixed_effects
 from plantpanel.operators.fixed_effects import (
     EmptySampleError,
     demean_two_way,
@@ -210,3 +211,20 @@ def test_an_empty_outcome_sample_fails(spark):
             sample, y="y", regressors=REGRESSORS, unit="fips_5", time="year",
             by=["dep_var"], expected_groups=[("y",), ("cap_ng",)],
         )
+
+
+def test_more_periods_than_units(spark):
+    rows = _random_panel(8, n_units=9, years=range(1990, 2030))
+    coef, se, r2, g_count, t_count = _dense(rows)
+    # One unit has no code.
+    g = _fit(spark, [(None if r[0] == "00004" else r[0], *r[1:]) for r in rows]).groups[0]
+    assert (g.n_clusters, g.n_years) == (g_count, t_count)
+    assert (g.terms[0].coef, g.terms[0].se_uncorrected, g.r2) == pytest.approx((coef, se, r2), rel=1e-6)
+
+
+def test_blocks_of_units_add_up(spark, monkeypatch):
+    rows = _random_panel(9)
+    whole = _fit(spark, rows).groups[0].terms[0]
+    monkeypatch.setattr(fixed_effects, "_BLOCK_NUMBERS", 1)
+    blocks = _fit(spark, rows).groups[0].terms[0]
+    assert (blocks.coef, blocks.se_uncorrected) == pytest.approx((whole.coef, whole.se_uncorrected), rel=1e-10)
