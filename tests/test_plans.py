@@ -33,3 +33,10 @@ def test_county_year_panel_aggregates_before_shuffling(spark, tables_dir):
     assert plan.count("BroadcastHashJoin LeftOuter") >= 3
     # Partial then final aggregation around the one shuffle of the fact rows.
     assert "partial_sum" in plan and "HashAggregate" in plan
+
+
+def test_fits_read_capacity_once(spark, tables_dir):
+    plan = _plan(StudyFrames(RawTables(spark, tables_dir)).capacity_cells)
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line and "capacity_source_1" in line]
+    assert len(scans) == 1
+    assert "HashAggregate" in plan and "SortMergeJoin" not in plan

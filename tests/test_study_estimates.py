@@ -10,6 +10,7 @@ import pytest
 from conftest import data_dir
 from plantpanel.jobs import study
 from plantpanel.operators.pvalues import normal_two_sided, student_t_two_sided
+from plantpanel.plans.estimation import MODEL_TITLES
 from plantpanel.plans.panels import OUTCOMES
 from plantpanel.plans.pipeline import StudyFrames
 from plantpanel.sources.tables import RawTables
@@ -64,6 +65,41 @@ def test_both_presets(spark, tables, panels):
             assert (f["n_obs"], f["n_clusters"], f["n_years"], f["r2"]) == pytest.approx(fit, rel=1e-6)
 
 
+def test_pruned_cells_and_published_table(spark, tables, panels):
+    cells = {(r["dep_var"], r["fips_5"], r["year"]): r["n_rows"] for r in study.singleton_pruned_sample(spark, tables).collect()}
+    table = {r["VARIABLES"] or i: r for i, r in enumerate(study.plant_level_did(spark, tables).collect())}
+    expected = Counter()
+    for outcome in OUTCOMES:
+        rows = _pruned(_sample(panels[1], outcome))
+        expected.update((outcome, r[0], r[1]) for r in rows)
+        (coef, se, _, _), (n, _, _, r2) = _expected(rows, nested=True)
+        title = MODEL_TITLES[outcome]
+        assert table["shale_post"][title].rstrip("*") == f"{coef:.3f}" and table[1][title] == f"({se:.3f})"
+        assert (table["Observations"][title], table["R-squared"][title]) == (f"{n:,}", f"{r2:.3f}")
+    assert cells == expected
+
+
+def test_error_conventions_and_absorbed_terms(spark, tables, panels):
+    counties, plants = panels
+    samples = {
+        "county_year_pooled": lambda o: _sample(counties, o),
+        "county_year_dropped": lambda o: _sample([r for r in counties if r["fips_5"] is not None], o),
+        "plant_level": lambda o: _pruned(_sample(plants, o)),
+    }
+    found = study.cluster_se_conventions(spark, tables).collect()
+    assert {(r["sample"], r["dep_var"]) for r in found} == {(s, o) for s in samples for o in OUTCOMES}
+    for r in found:
+        rows = samples[r["sample"]](r["dep_var"])
+        (coef, dummy, _, _), (n, g, _, _) = _expected(rows, nested=False)
+        (_, nested, _, _), _ = _expected(rows, nested=True)
+        assert (r["n_obs"], r["n_clusters"]) == (n, g)
+        got = r["coef"], r["se_uncorrected"], r["se_dummy"], r["se_nested"]
+        assert got == pytest.approx((coef, _dense(rows)[1], dummy, nested), rel=1e-6)
+    absorbed = study.absorbed_regressors(spark, tables).collect()
+    assert len(absorbed) == 2 * 3 * len(OUTCOMES)
+    assert all(r["omitted"] == (r["term"] != "shale_post") for r in absorbed)
+
+
 def test_sample_without_the_pooled_county(spark, tables, panels):
     rows = [r for r in panels[0] if r["fips_5"] is not None]
     for r in study.county_year_did_dropped(spark, tables).collect():
