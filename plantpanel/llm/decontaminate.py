@@ -1,10 +1,9 @@
 """Find training documents that hold test items, whole or edited.
 
-Rare word n-grams of the items are seeds.  Where at least two seeds of an item
-fall on about the same diagonal of a document, the item is aligned with that
-part of the document (Smith-Waterman over words).  An n-gram is rare if the
-corpus has it in not many more documents than the typical n-gram of its item,
-so an item that was copied many times keeps its seeds.
+All word n-grams of the items are seeds, however many documents hold them, so an
+item is found in each of its copies.  Where at least two seeds of an item fall on
+about the same diagonal of a document, and enough of the item's words are there,
+the item is aligned with that part of the document (Smith-Waterman over words).
 
 Items are broadcast in blocks of ``block`` items, so that a large collection of
 tests takes more passes, not more memory.
@@ -48,27 +47,32 @@ class _Seeds:
         hashes, bounds = word_hashes(pa.array([t for _, t in items], pa.string()), ALPHANUMERIC)
         self.words = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         grams = [ngram_hashes(w, _N) for w in self.words]
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
-        self.place = np.concatenate([np.zeros(0, int), *[np.arange(len(g)) for g in grams]])
-        self.gram = np.concatenate([hashes[:0], *grams])
-        self._keep(np.argsort(self.gram, kind="stable"))
-
-    def _keep(self, rows: np.ndarray) -> None:
-        self.gram, self.item, self.place = self.gram[rows], self.item[rows], self.place[rows]
-
-    def keep_rare(self, seen_in: dict, times: int = 10) -> None:
-        """Drop n-grams found in over ``times`` as many documents as their item's median n-gram."""
-        seen = np.array([seen_in.get(g, 0) for g in self.gram.view(np.int64).tolist()])
-        usual = np.array([np.median(seen[self.item == i]) if (self.item == i).any() else 0 for i in range(len(self.ids))])
-        self._keep(np.flatnonzero(seen <= times * np.maximum(1, usual[self.item])))
-
-    def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``grams`` and the matching seed, for every match."""
-        lo = np.searchsorted(self.gram, grams, "left")
-        at = np.flatnonzero(self.gram[np.minimum(lo, len(self.gram) - 1)] == grams) if len(self.gram) else lo[:0]
-        runs = np.searchsorted(self.gram, grams[at], "right") - lo[at]
-        seeds = np.repeat(lo[at] - np.concatenate([[0], np.cumsum(runs)])[:-1], runs) + np.arange(runs.sum())
-        return np.repeat(at, runs), seeds
+        item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
+        place = np.concatenate([np.zeros(0, int), *[np.arange(len(g)) for g in grams]])
+        self.gram, rank = np.unique(np.concatenate([hashes[:0], *grams]), return_inverse=True)
+        order = np.lexsort((item, rank))
+        self.item, self.place = item[order], place[order]
+        self.rank_item = rank[order] * len(items) + self.item
+
+    def hits(self, grams: np.ndarray, most: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions in ``grams`` and the matching seed, for every match.
+
+        More than ``most`` matches come in parts, each with all matches of its items.
+        """
+        rank = np.minimum(np.searchsorted(self.gram, grams), len(self.gram) - 1)
+        at = np.flatnonzero(self.gram[rank] == grams)
+        first = rank[at] * len(self.ids)
+        parts = [(0, len(self.ids))]
+        while parts:
+            begin, end = parts.pop()
+            lo = np.searchsorted(self.rank_item, first + begin)
+            runs = np.searchsorted(self.rank_item, first + end) - lo
+            if runs.sum() > most and end - begin > 1:
+                middle = (begin + end) // 2
+                parts += [(middle, end), (begin, middle)]
+                continue
+            seeds = np.repeat(lo - np.concatenate([[0], np.cumsum(runs)])[:-1], runs) + np.arange(runs.sum())
+            yield np.repeat(at, runs), seeds
 
 
 def _documents(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -87,7 +91,10 @@ def _aligned(words: np.ndarray, at: np.ndarray, own: np.ndarray, places: np.ndar
     for run in np.split(diagonal, np.flatnonzero(np.diff(diagonal) > slack) + 1):
         if len(run) >= min(2, len(own) - _N + 1):
             begin = max(0, int(run[0]) - slack)
-            score, last = align(own, words[begin : int(run[-1]) + len(own) + slack])
+            part = words[begin : int(run[-1]) + len(own) + slack]
+            if np.isin(own, part).sum() < least * len(own):
+                continue  # no alignment scores more than the item's words that are there
+            score, last = align(own, part)
             best = max(best, (score / len(own), begin + last))
     return best if best[0] >= least else None
 
@@ -111,44 +118,28 @@ def find_contaminated(documents: DataFrame, items: DataFrame, *, least: float =
     for part in range(parts):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else items
         seeds = _Seeds([(r["item_id"], r["text"]) for r in own.collect()])
-        known = spark.sparkContext.broadcast(seeds.gram)
-
-        def seen(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            grams = np.unique(known.value)
-            counts = np.zeros(len(grams), np.int64)
-            for batch in batches:
-                for _, _, bounds, own in _documents(batch.column("text")):
-                    at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-                    hit = np.flatnonzero(grams[at] == own)
-                    texts_hit = np.searchsorted(bounds, hit, "right")
-                    np.add.at(counts, np.unique(np.stack([at[hit], texts_hit]), axis=1)[0], 1)
-            some = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[some].view(np.int64)), pa.array(counts[some])], ["gram", "documents"])
-
         if not len(seeds.gram):
             continue
-        counted = texts.select("text").mapInArrow(seen, "gram long, documents long").groupBy("gram").agg(F.sum("documents").alias("documents"))
-        seeds.keep_rare({r["gram"]: r["documents"] for r in counted.collect()})
-        rare = spark.sparkContext.broadcast(seeds)
+        known = spark.sparkContext.broadcast(seeds)
 
-        def search(batches: Iterator[pa.RecordBatch], rare=rare) -> Iterator[pa.RecordBatch]:
-            seeds = rare.value
+        def search(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+            seeds = known.value
             for batch in batches:
                 rows = []
                 for begin, words, bounds, grams in _documents(batch.column("text")):
-                    at, seed = seeds.hits(grams)
-                    text = np.searchsorted(bounds, at, "right") - 1
-                    inside = at + _N <= bounds[text + 1]
-                    at, seed, text = at[inside], seed[inside], text[inside]
-                    order = np.lexsort((seeds.item[seed], text))
-                    at, seed, text = at[order], seed[order], text[order]
-                    item = seeds.item[seed]
-                    for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(text) | np.diff(item)) + 1):
-                        if len(group):
-                            i, t = int(item[group[0]]), int(text[group[0]])
-                            hit = _aligned(words[bounds[t] : bounds[t + 1]], at[group] - bounds[t], seeds.words[i], seeds.place[seed[group]], least)
-                            if hit:
-                                rows.append((begin + t, seeds.ids[i], *hit))
+                    for at, seed in seeds.hits(grams):
+                        text = np.searchsorted(bounds, at, "right") - 1
+                        inside = at + _N <= bounds[text + 1]
+                        at, seed, text = at[inside], seed[inside], text[inside]
+                        order = np.lexsort((seeds.item[seed], text))
+                        at, seed, text = at[order], seed[order], text[order]
+                        item = seeds.item[seed]
+                        for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(text) | np.diff(item)) + 1):
+                            if len(group):
+                                i, t = int(item[group[0]]), int(text[group[0]])
+                                hit = _aligned(words[bounds[t] : bounds[t + 1]], at[group] - bounds[t], seeds.words[i], seeds.place[seed[group]], least)
+                                if hit:
+                                    rows.append((begin + t, seeds.ids[i], *hit))
                 number, item_id, similarity, last = zip(*rows) if rows else ((),) * 4
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from plantpanel.llm import ppm, warc
-from plantpanel.llm.decontaminate import find_contaminated
+from plantpanel.llm.decontaminate import _Seeds, find_contaminated
 from plantpanel.llm.filters import drop_contaminated, drop_near_duplicates
 from plantpanel.llm.license_scan import scan_licenses
 from plantpanel.llm.lm_score import score_texts
@@ -135,6 +135,24 @@ def test_contaminated_documents_are_found_when_edited(spark):
     assert find_contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_edited_items_are_found_however_many_documents_hold_them(spark):
+    changed, cut = _words(40, 1), _words(40, 2)
+    copies = [[f"x{i}" if i % 5 == 4 else w for i, w in enumerate(changed)], cut[:20]]
+    texts = [" ".join(_words(30, 100 + i) + copies[i % 2] + _words(30, 200 + i)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(0, " ".join(changed)), (1, " ".join(cut))], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in find_contaminated(docs, items).collect()}
+    assert found.keys() == {(i, i % 2) for i in range(60)}
+    assert min(found.values()) >= 0.5 and found[0, 0] == pytest.approx(0.7, abs=0.02)
+
+
+def test_matches_in_parts_are_all_matches():
+    seeds = _Seeds([(i, f"same words here and {i} more") for i in range(9)])
+    grams = np.concatenate([seeds.gram, seeds.gram[::-1], np.arange(5, dtype=np.uint64)])
+    whole, parts = (sorted((int(a), int(s)) for at, seed in seeds.hits(grams, most) for a, s in zip(at, seed)) for most in (1 << 21, 10))
+    assert whole == parts and len(whole) == 2 * len(seeds.item)
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base, texts = _words(120, 9), []
