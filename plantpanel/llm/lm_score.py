@@ -1,10 +1,9 @@
 """Score texts by a byte model and by a word-frequency baseline, both learned from the corpus.
 
 Counts of byte n-grams and of words are gathered over all training texts by
-Spark.  The byte model keeps at most ``grams`` n-grams and the word table at
-most ``frequent`` words, those with the highest counts, so both broadcasts are
-bounded.  A byte n-gram that isn't kept is coded by shorter contexts; a word
-that isn't kept gets its exact count by a join.
+Spark.  At most ``grams`` n-grams and ``frequent`` words, those with the highest
+counts, are broadcast.  All others stay in tables and are looked up by a join, so
+scores are those of the whole model whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -22,6 +21,10 @@ from plantpanel.llm.words import text_slices, word_hashes
 from plantpanel.session import cut_lineage
 
 _MERGE_AT = 4_000_000
+#: Contexts of fewer bytes are broadcast whole; their number depends on the alphabet, not on the corpus.
+_NEAR = 3
+#: N-grams that one task holds while it codes those that aren't broadcast.
+_PART = 500_000
 
 
 class _Counter:
@@ -77,11 +80,55 @@ def _least_count(counts: DataFrame, most: int) -> int:
     return next(s for s in steps if reach[str(s)] <= most)
 
 
-def _pairs(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = df.select("key", "count").toArrow()
+def _pairs(df: DataFrame, value: str = "count") -> tuple[np.ndarray, np.ndarray]:
+    table = df.select("key", value).toArrow()
     keys = table.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], table.column("count").to_numpy()[order]
+    return keys[order], table.column(value).to_numpy()[order]
+
+
+def _level(grams: DataFrame, k: int) -> DataFrame:
+    """Counts of the n-grams with ``k`` bytes of context."""
+    if k == ppm.ORDER:
+        return grams
+    return grams.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")).agg(F.sum("count").alias("count"))
+
+
+def _frequent_codes(grams: DataFrame, least: int) -> DataFrame:
+    """The code (key, code) of each n-gram that occurs at least ``least`` times."""
+    context = F.shiftright("key", 8).alias("context")
+    totals = grams.groupBy(context).agg(F.sum("count").alias("total"))
+    listed = grams.filter(F.col("count") >= least).select("key", "count", context)
+    return listed.join(totals, "context").select("key", (F.log10(F.col("count") - 0.5) - F.log10("total")).alias("code"))
+
+
+def _codes(keys: DataFrame, grams: DataFrame) -> DataFrame:
+    """The code (key, code) of each distinct symbol in ``keys``, by the model of all ``grams``.
+
+    The contexts of a symbol, long and short, end with the same bytes.  So rows are dealt
+    out by the last bytes of context, and each task has all counts that its symbols need.
+    """
+    shared = grams.sparkSession.sparkContext.broadcast([_pairs(_level(grams, k)) for k in range(_NEAR)])
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column("key").to_numpy().view(np.uint64), b.column("count").to_numpy()) for b in batches]
+        if not parts:
+            return
+        own, counts = (np.concatenate(p) for p in zip(*parts))
+        seen = counts > 0
+        wanted = own[~seen]
+        if not len(wanted):
+            return
+        longer = [ppm.count_keys(own[seen] & np.uint64((1 << 8 * (k + 1)) - 1), counts[seen]) for k in range(_NEAR, ppm.ORDER + 1)]
+        model = ppm.Model(shared.value + longer)
+        for at in range(0, len(wanted), 100_000):
+            some = wanted[at : at + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(some.view(np.int64)), pa.array(model.code(some).astype(np.float64))], ["key", "code"])
+
+    rows = cut_lineage(keys.distinct().select("key", F.lit(0).cast("long").alias("count"))).unionByName(grams.select("key", "count"))
+    parts = max(grams.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // _PART))
+    near = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * _NEAR) - 1))
+    return rows.repartition(parts, near).mapInArrow(code, "key long, code double")
 
 
 def score_texts(
@@ -105,14 +152,14 @@ def score_texts(
     ends = counts.filter("kind = 'end'").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
 
     least = _least_count(bytes_, grams)
-    levels = []
-    for k in range(ppm.ORDER + 1):
-        short = F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
-        level = bytes_ if k == ppm.ORDER else bytes_.groupBy(short.alias("key")).agg(F.sum("count").alias("count"))
-        levels.append(_pairs(level.filter(F.col("count") >= least)))
+    whole = least == 1
+    if whole:
+        model = ppm.Model([_pairs(_level(bytes_, k)) for k in range(ppm.ORDER + 1)])
+    else:
+        model = ppm.Listed(*_pairs(_frequent_codes(bytes_, least), "code"))
     listed = words.filter(F.col("count") >= _least_count(words, frequent))
     norm = np.log10(total + 0.5 * (distinct + 1))
-    known = spark.sparkContext.broadcast((ppm.Model(levels), *_pairs(listed)))
+    known = spark.sparkContext.broadcast((model, *_pairs(listed)))
     end_score = float(np.log10(ends + 0.5) - norm)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +170,10 @@ def score_texts(
             texts = column.to_pylist()
             for begin, end in text_slices(column):
                 symbols, bounds = ppm.symbol_keys(texts[begin:end])
-                sums = np.add.reduceat(model.code(symbols).astype(np.float64), bounds[:-1])
+                codes = model.code(symbols).astype(np.float64)
+                absent = np.isnan(codes)
+                sums = np.add.reduceat(np.where(absent, 0, codes), bounds[:-1])
+                upto_absent = np.concatenate([[0], np.cumsum(absent)])[bounds].astype(np.int32)
                 own, edges = word_hashes(column.slice(begin, end - begin))
                 at = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
                 found = keys[at] == own if len(keys) else np.zeros(len(own), bool)
@@ -138,15 +188,16 @@ def score_texts(
                         pa.array(np.diff(upto[edges])),
                         pa.array(sums),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare)),
+                        pa.ListArray.from_arrays(pa.array(upto_absent), pa.array(symbols[absent].view(np.int64))),
                     ],
-                    ["row", "doc_id", "trained_on", "n_tokens", "n_frequent", "frequent_score", "score", "rare"],
+                    ["row", "doc_id", "trained_on", "n_tokens", "n_frequent", "frequent_score", "score", "rare", "rare_grams"],
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = cut_lineage(
         rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
             score,
-            f"row long, doc_id {kind}, trained_on boolean, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>",
+            f"row long, doc_id {kind}, trained_on boolean, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>, rare_grams array<long>",
         )
     )
     rare = (
@@ -158,6 +209,10 @@ def score_texts(
             F.count("count").alias("n_rare"),
         )
     )
+    if not whole:
+        symbols = scored.select("row", F.explode("rare_grams").alias("key"))
+        coded = symbols.join(_codes(symbols.select("key"), bytes_), "key").groupBy("row").agg(F.sum("code").alias("rare_code"))
+        scored = scored.join(coded, "row", "left").withColumn("score", F.col("score") + F.coalesce("rare_code", F.lit(0.0)))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "trained_on",

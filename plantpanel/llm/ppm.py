@@ -132,3 +132,17 @@ class Model:
             left = np.concatenate([left_out, miss])
         out[left] -= np.where(np.isnan(escape[left]), np.log10(257), escape[left])
         return out
+
+
+class Listed:
+    """The codes of some symbols, worked out before."""
+
+    def __init__(self, keys: np.ndarray, codes: np.ndarray):
+        self.table = _Table(keys, codes)
+
+    def code(self, keys: np.ndarray) -> np.ndarray:
+        """The log10 probability of each symbol; not a number for those that aren't listed."""
+        row = self.table.find(keys)
+        out = np.full(len(keys), np.nan, np.float32)
+        out[row >= 0] = self.table.columns[0][row[row >= 0]]
+        return out

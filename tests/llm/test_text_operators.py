@@ -103,6 +103,14 @@ def test_word_baseline_is_exact(spark, frequent):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
 
 
+@pytest.mark.parametrize("grams", [0, 40])
+def test_byte_scores_do_not_depend_on_what_is_broadcast(spark, grams):
+    texts = [" ".join(_words(40, i)) for i in range(8)] + ["wörd w12 new", "w1 " * 30, "", None, "zz~"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole, joined = ({r["doc_id"]: r["score"] for r in score_texts(docs, docs["doc_id"] % 3 > 0, grams=g).collect()} for g in (2_000_000, grams))
+    assert joined == pytest.approx(whole, rel=1e-5) and len(whole) == len(texts)
+
+
 def test_licenses_at_every_place(spark):
     texts = ["The MIT license. mit-LICENSE, gnu general public", "Licensed under CC BY-NC 4.0", None, "mit"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(0, texts[0])], "doc_id long, text string")
