@@ -6,8 +6,8 @@ and every tag costs a little.  One linear scan finds the contiguous run of
 blocks with the highest score; furniture inside that run is then left out.
 
 The weights come from labelled pages: those whose own markup labels the article
-with exactly one ``article`` element.  Names in FURNITURE start with a negative
-weight, so that they count before any labelled page has them.
+with exactly one ``article`` element.  Names in FURNITURE weigh at most FURNITURE_WEIGHT,
+whatever is learned: many sites put comments and adverts inside that element.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ FURNITURE = frozenset(
     promotion reactions recommended related replies reply respond search select share sharing sidebar signup skip social
     sponsor sponsored subscribe subscription toolbar widget""".split()
 )
+FURNITURE_WEIGHT = -2.0
 #: Elements that don't end a block of text.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike
@@ -71,7 +72,7 @@ class Weights:
     word: float = 1.0
     linked: float = -1.0
     tag: float = -0.2
-    names: dict = field(default_factory=lambda: {name: -2.0 for name in FURNITURE})
+    names: dict = field(default_factory=lambda: dict.fromkeys(FURNITURE, FURNITURE_WEIGHT))
 
 
 def _names(tag: str, attributes: str, in_article: bool) -> frozenset:
@@ -200,7 +201,8 @@ def learn_weights(pages: DataFrame, sample: int = 2_000) -> Weights:
     for name in FURNITURE | {n for n in inside | outside if inside[n] + outside[n] >= 5 * max(20, len(rows) // 20)}:
         prior = 1000 if name in FURNITURE else 1
         odds = math.log((inside[name] + 1) / (outside[name] + prior))
-        weights.names[name] = max(-3.0, odds) if odds < -1 else 0.0
+        learned = max(-3.0, odds) if odds < -1 else 0.0
+        weights.names[name] = min(learned, FURNITURE_WEIGHT) if name in FURNITURE else learned
     if words[False, "linked"]:
         share = lambda side: (words[side, "linked"] + 1) / (words[side, "all"] + 1)
         weights.linked = max(-2.0, min(-0.2, math.log(share(True) / share(False)) / 2))

@@ -54,6 +54,13 @@ def test_main_text_keeps_every_page(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_furniture_inside_many_articles_is_left_out(spark):
+    page = "<nav>Home</nav><article><p>{}</p><aside>Buy our things</aside><div class='comments'><p>{}</p></div><p>The story ends with these words.</p></article>"
+    texts = [(" ".join(_words(60, i)), " ".join(_words(50, 100 + i))) for i in range(60)]
+    pages = spark.createDataFrame([(i, "u", page.format(*t)) for i, t in enumerate(texts)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {i: f"{t} The story ends with these words." for i, (t, _) in enumerate(texts)}
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     long = "<p>é</p>" * 200
     rows = [(1, "http://a/\n", long), (5, None, long), (3, "http://b", long), (4, "c", "short"), (6, "d", "short"), (7, "e", None)]
