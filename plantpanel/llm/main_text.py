@@ -43,7 +43,8 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|svg|math|iframe|object|textarea|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?:svg|math)(?=[\s/])(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+(?<=/)>"  # closes itself, so it holds nothing
+    r"|<(?P<raw>script|style|template|noscript|svg|math|iframe|object|textarea|select|button)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>"
     r"|<[!?/][^>]*>",
     re.I | re.S,

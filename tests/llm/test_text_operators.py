@@ -47,6 +47,19 @@ def test_main_text_leaves_out_page_furniture():
     assert [main_text(p, Weights()) for p in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<p>One <svg class="i"/> two</p><p>three</p>', "One two three"),
+        ("<p>One <math/>two</p><svg a='x > y' /><p>three</p>", "One two three"),
+        ("<p>One</p><svg viewBox='0'><path d='M0'/><title>icon</title></svg><p>two</p>", "One two"),
+        ("<button-group><p>One</p></button-group><template-part>two</template-part><button>Go</button><p>three</p>", "One two three"),
+    ],
+)
+def test_text_after_empty_and_custom_elements_stays(page, text):
+    assert main_text(page, Weights()) == text
+
+
 def test_main_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a b</p>"), (1, "u", "<p>a b</p>"), (2, None, None)], "page_id long, url string, html string")
     rows = extract_main_text(pages).collect()
