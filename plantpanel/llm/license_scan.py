@@ -3,9 +3,10 @@
 Texts and templates are sequences of words.  Every rolling pair of words in a
 text is joined to the places of that pair in the templates.  A hit votes for its
 diagonal: the place in the text less the place in the template.  A phrase stands
-where all its pairs vote for one diagonal.  For a longer notice the votes of
-neighbouring diagonals are merged, so that a few added or missing words do no
-harm.  Hits are then checked word by word.
+where all its pairs vote for one diagonal, and is checked word by word.  For a
+longer notice the votes of neighbouring diagonals are merged, so that a few added
+or missing words do no harm.  Of these, only pairs that stand in the notice's
+order count, each once.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Other notices, found from NOTICE_SHARE of their word pairs on.
+#: Other notices, found from NOTICE_SHARE of their word pairs in order on.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
@@ -49,13 +50,25 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, 2, F.greatest(F.lit(1), F.size(words))), lambda a, b: F.xxhash64(a, b))
 
 
+def _in_order(hits: Column) -> Column:
+    """How many hits (place, before: the place in the text, negated) form the longest chain that rises in both places."""
+
+    def add(ends: Column, hit: Column) -> Column:
+        # ends[i] is the earliest place in the text at which a chain of i + 1 hits can end.
+        at = -hit["before"]
+        shorter = F.size(F.filter(ends, lambda end: end < at))
+        return F.concat(F.slice(ends, F.lit(1), shorter), F.array(at), F.slice(ends, shorter + 2, F.size(ends)))
+
+    return F.size(F.aggregate(F.array_sort(hits), F.array().cast("array<int>"), add))
+
+
 def scan_licenses(documents: DataFrame, phrases: dict | None = None, notices: dict | None = None) -> DataFrame:
     """License phrases and notices in every document (doc_id, text).
 
     Returns doc_id, n_words, n_phrases (places where a phrase stands), first_word
     and last_word (the smallest and largest of these, from 0; null if none),
     phrase_labels and labels (those of the notices too; distinct, sorted, joined by
-    commas) and score (1 for a phrase, else the best notice's share of votes, else
+    commas) and score (1 for a phrase, else the best notice's share of pairs, else
     0).  There is one row for each input row, repeated ones included.  A null text
     is empty.  Phrases and notices have two words or more.
     """
@@ -79,12 +92,14 @@ def scan_licenses(documents: DataFrame, phrases: dict | None = None, notices: di
         .withColumn("same", (start >= 0) & (span == F.col("template_words")))
         .filter("same or not exact")
         .groupBy("key", "template", "label", "exact", "start", (F.size("template_words") - 1).alias("pairs"))
-        .agg(F.count_distinct("place").alias("votes"))
+        .agg(F.collect_set("place").alias("places"))
     )
     votes = cut_lineage(votes)  # read twice, and few
     near = Window.partitionBy("key", "template").orderBy("start").rangeBetween(-2, 2)
-    notice = votes.filter("not exact").withColumn("share", F.least(F.lit(1.0), F.sum("votes").over(near) / F.col("pairs")))
-    found = votes.filter("exact and votes = pairs").withColumn("share", F.lit(1.0)).unionByName(notice.filter(F.col("share") >= NOTICE_SHARE))
+    placed = F.transform("places", lambda place: F.struct(place.alias("place"), (-(F.col("start") + place)).alias("before")))
+    merged = votes.filter("not exact").withColumn("hits", F.flatten(F.collect_list(placed).over(near)))
+    notice = merged.withColumn("share", _in_order(F.col("hits")) / F.col("pairs")).drop("hits")
+    found = votes.filter("exact and size(places) = pairs").withColumn("share", F.lit(1.0)).unionByName(notice.filter(F.col("share") >= NOTICE_SHARE))
     joined = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
     own = F.when(F.col("exact"), F.col("start")).cast("long")
     licenses = found.groupBy("key").agg(

@@ -140,6 +140,15 @@ def test_licenses_at_every_place(spark):
     assert rows[3] == (2, 0, 0, None, None, "", "", 0.0) and rows[4][1:3] == (1, 0)
 
 
+def test_notices_are_checked_in_order(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without {}modification, are permitted"
+    texts = {"public license public license": "", bsd.format(""): "bsd", bsd.format("any "): "bsd", "Mozilla Public License": "mpl", "Mozilla Public": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: (r["labels"], r["score"]) for r in scan_licenses(docs).collect()}
+    assert [rows[i][0] for i in range(5)] == list(texts.values())
+    assert rows[1][1] == 1 and rows[2][1] == pytest.approx(12 / 13)
+
+
 def test_quality_learns_pairs_and_scores_every_row(spark):
     x = np.random.default_rng(0).normal(size=(4_000, 3))
     y = (x[:, 0] * x[:, 1] > 0).astype(float)  # neither measure says anything alone
