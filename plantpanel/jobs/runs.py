@@ -62,11 +62,11 @@ def csv_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stata_shard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export scored capacity rows as Stata shards with a manifest; return the shards read back."""
+    """Export scored capacity rows under names that Stata allows, as a Parquet table; return it read back.
+
+    Spark writes and reads the table, so it can have any size and be on any storage.
+    """
     scored = without_markers(StudyFrames(RawTables(spark, tables_dir)).scored_capacity)
     store = StageStore(spark, job_folder(spark, "stata_export"))
-    folder = f"{store.root}/shards/run={store.run_id}"
-    store.write("manifest", stata.write_stata_shards(scored, folder))
-    manifest = store.read("manifest")
-    exported = stata.export_frame(scored)
-    return stata.read_stata_manifest(spark, manifest, exported.schema)
+    store.write("scored_capacity", stata.export_frame(scored))
+    return store.read("scored_capacity")

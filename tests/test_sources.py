@@ -130,4 +130,5 @@ def test_stata_export_reads_back_as_its_input(spark, tables_dir):
     scored = without_markers(StudyFrames(RawTables(spark, tables_dir)).scored_capacity)
     expected = stata.export_frame(scored)
     assert back.columns == expected.columns
+    assert "MapInPandas" not in back._jdf.queryExecution().toString()
     assert_same_rows(back.collect(), expected.collect())
