@@ -16,16 +16,19 @@ _PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _letters(separates) -> np.ndarray:
+def letter_table(separates, lower: bool = True) -> np.ndarray:
+    """The value of each byte in a word's hash, 0 for bytes that separate words."""
     return np.array(
-        [0 if separates(b) else (b + 32 if 65 <= b <= 90 else b) + 1 for b in range(256)], dtype=np.uint64
+        [0 if separates(b) else (b + 32 if lower and 65 <= b <= 90 else b) + 1 for b in range(256)], dtype=np.uint64
     )
 
 
 #: Words end at a space or a control character from tab to carriage return.
-SPACED = _letters(lambda b: b == 32 or 9 <= b <= 13)
+SPACED = letter_table(lambda b: b == 32 or 9 <= b <= 13)
+#: The same with capitals kept apart.
+CASED = letter_table(lambda b: b == 32 or 9 <= b <= 13, lower=False)
 #: Words hold digits, ASCII letters and every character beyond ASCII.
-ALPHANUMERIC = _letters(lambda b: b < 128 and not chr(b).isalnum())
+ALPHANUMERIC = letter_table(lambda b: b < 128 and not chr(b).isalnum())
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -89,9 +92,14 @@ def _piece_end(data: np.ndarray, offsets: np.ndarray, begin: int, end: int, lett
 
 def word_hashes(texts: pa.Array, letters: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and ``bounds``: text i has words bounds[i] to bounds[i + 1]."""
-    data, offsets = text_bytes(texts)
+    hashes, starts, _ = located_words(*text_bytes(texts), letters)
+    return hashes, np.searchsorted(starts, text_bytes(texts)[1])
+
+
+def located_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of ``text_bytes``, and the bytes at which each begins and ends."""
     begin, end = int(offsets[0]), int(offsets[-1])
-    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     while begin < end:
         stop = _piece_end(data, offsets, begin, end, letters)
         values = letters[data[begin:stop]]
@@ -105,11 +113,12 @@ def word_hashes(texts: pa.Array, letters: np.ndarray = SPACED) -> tuple[np.ndarr
         up, down = _powers.upto(len(values) + 1)
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * up[: len(values)], out=sums[1:])
-        at = np.flatnonzero(first)
-        hashes.append(mix((sums[np.flatnonzero(last) + 1] - sums[at]) * down[at]))
+        at, after = np.flatnonzero(first), np.flatnonzero(last) + 1
+        hashes.append(mix((sums[after] - sums[at]) * down[at]))
         starts.append(at + begin)
+        ends.append(after + begin)
         begin = stop
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends)
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
