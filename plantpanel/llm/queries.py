@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plantpanel.llm.decontaminate import find_contaminated
 from plantpanel.llm.license_scan import scan_licenses
+from plantpanel.llm.line_index import add_documents, drop_repeated_lines, empty_index
 from plantpanel.llm.lm_score import score_texts
 from plantpanel.llm.main_text import extract_main_text
 from plantpanel.llm.mixing import plan_mix
@@ -99,3 +100,11 @@ def find_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = RawTables(spark, folder).table("embeddings")
     return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of lines, how many an earlier document holds too, and a digest of the rest."""
+    documents = RawTables(spark, folder).table("documents")
+    index = add_documents(empty_index(documents), documents)
+    kept = drop_repeated_lines(documents, index)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
