@@ -17,6 +17,7 @@ from plantpanel.llm.main_text import extract_main_text
 from plantpanel.llm.mixing import plan_mix
 from plantpanel.llm.near_duplicates import near_duplicates
 from plantpanel.llm.nearest import nearest_vectors
+from plantpanel.llm.phrases import find_phrases
 from plantpanel.llm.quality import score_quality
 from plantpanel.llm.url_filter import filter_urls
 from plantpanel.llm.warc import archive_folder, read_archives, write_archives
@@ -108,3 +109,8 @@ def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     index = add_documents(empty_index(documents), documents)
     kept = drop_repeated_lines(documents, index)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language of the documents."""
+    return find_phrases(RawTables(spark, folder).table("documents"))
