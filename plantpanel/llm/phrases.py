@@ -215,9 +215,9 @@ def find_phrases(documents: DataFrame, *, least: int = 30, percent: int = 80, to
     phrases = cut_lineage(_frequent_phrases(texts, known, least, numbered))
     counts = cut_lineage(phrases.unionByName(known.select(F.array("code").alias("words"), F.col("n").alias("f"))))
 
-    cuts = _without_pieces(phrases, percent).withColumn("k", F.explode(F.expr("sequence(1, size(words) - 1)")))
+    cuts = cut_lineage(_without_pieces(phrases, percent)).withColumn("k", F.explode(F.expr("sequence(1, size(words) - 1)")))
     cuts = cuts.select("words", F.col("f").alias("a"), "k", F.slice("words", F.lit(1), F.col("k")).alias("first"), F.expr("slice(words, k + 1, size(words) - k)").alias("rest"))
-    cuts = lookup_join(cuts, counts.toDF("first", "l"), ["first"])
+    cuts = cut_lineage(lookup_join(cuts, counts.toDF("first", "l"), ["first"]))
     cuts = lookup_join(cuts, counts.toDF("rest", "r"), ["rest"]).withColumn("score", association("a", "l", "r"))
     scored = cuts.groupBy("words", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("words", "a", "cut.*", F.get("words", F.lit(0)).alias("code"))
     scored = lookup_join(scored, known.select("code", "lang"), ["code"]).drop("code", "k")
