@@ -347,3 +347,43 @@ def _demeaning_sweeps() -> str:
 
 
 TWO_WAY_DEMEANED_PANEL = _demeaning_sweeps()
+
+# Each reported generation figure once, at its latest version, for plants with a code of their own.
+_FIGURE = "facilid, plant_state, year, month, prime_mover, fuel_code"
+_FIGURES = f"""
+WITH keyed AS (
+  SELECT {canon('facilid')} AS facilid, plant_state, year, month, prime_mover, fuel_code, net_generation_mwh, received_at
+  FROM generation_records
+), figures AS (
+  SELECT {_FIGURE}, max(net_generation_mwh) AS mwh
+  FROM (SELECT *, max(received_at) OVER (PARTITION BY {_FIGURE}) AS last_at FROM keyed WHERE facilid <> '99999')
+  WHERE received_at IS NOT DISTINCT FROM last_at GROUP BY {_FIGURE}
+)"""
+
+_NUMBERS = [parse(f"capacity_source_{k}") for k in range(1, 13)]
+CAPACITY_IN_FORCE = f"""{_FIGURES}, monthly AS (
+  SELECT facilid, year, month, sum(mwh) AS net_generation_mwh FROM figures GROUP BY ALL
+), reports AS (
+  SELECT {canon('facilid')} AS facilid, year AS report_year, sum({' + '.join(f'coalesce({n}, 0)' for n in _NUMBERS)}) AS capacity_mw
+  FROM (SELECT DISTINCT * FROM capacity_records)
+  GROUP BY 1, 2 HAVING bool_or(coalesce({', '.join(_NUMBERS)}) IS NOT NULL)
+), latest AS (
+  SELECT m.facilid, m.year, max(report_year) AS report_year
+  FROM (SELECT DISTINCT facilid, year FROM monthly) m JOIN reports r ON r.facilid = m.facilid AND r.report_year < m.year
+  GROUP BY ALL
+)
+SELECT m.facilid, m.year, m.month, m.net_generation_mwh, l.report_year, r.capacity_mw
+FROM monthly m LEFT JOIN latest l ON l.facilid = m.facilid AND l.year = m.year
+LEFT JOIN reports r ON r.facilid = m.facilid AND r.report_year = l.report_year"""
+
+PLANT_OUTAGE_SPELLS = f"""{_FIGURES}, months AS (
+  SELECT facilid, year * 12 + month - 1 AS m, max(mwh) > 0 AS runs, count(mwh) > 0 AS reported
+  FROM figures WHERE month BETWEEN 1 AND 12 GROUP BY ALL
+), running AS (
+  SELECT facilid, m, lead(m) OVER (PARTITION BY facilid ORDER BY m) AS following FROM months WHERE runs
+)
+SELECT r.facilid, CAST((r.m + 1) // 12 AS INTEGER) AS start_year, CAST((r.m + 1) % 12 + 1 AS INTEGER) AS start_month,
+       CAST((following - 1) // 12 AS INTEGER) AS end_year, CAST((following - 1) % 12 + 1 AS INTEGER) AS end_month,
+       following - r.m - 1 AS n_months, count(i.m) AS n_reported
+FROM running r LEFT JOIN months i ON i.facilid = r.facilid AND i.m > r.m AND i.m < following AND i.reported
+WHERE following > r.m + 1 GROUP BY r.facilid, r.m, following"""

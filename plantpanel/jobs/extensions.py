@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpanel.jobs import audits, records, study
-from plantpanel.plans import counties, estimation, plants
+from plantpanel.plans import counties, estimation, inference, plants
 from plantpanel.plans.geocoding import without_markers
 from plantpanel.plans.pipeline import StudyFrames
 from plantpanel.session import cut_lineage
@@ -31,6 +31,17 @@ def plant_capacity_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plants.capacity_factors(raw.capacity_records, raw.generation_records)
 
 
+def capacity_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plant's monthly generation beside the capacity last reported before that year."""
+    raw = RawTables(spark, tables_dir)
+    return plants.capacity_in_force(raw.generation_records, raw.capacity_records)
+
+
+def plant_outage_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a plant stood still between months of generation."""
+    return plants.outage_spells(RawTables(spark, tables_dir).generation_records)
+
+
 def plant_openings_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plants and capacity that open and close per county, year and source."""
     frames = StudyFrames(RawTables(spark, tables_dir))
@@ -50,6 +61,26 @@ def shale_event_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimation.as_frame(spark, estimation.event_study_rows(panel), estimation.EVENT_SCHEMA)
 
 
+#: Distances up to which neighbouring counties are taken to share shocks.
+CUTOFFS_KM = [100, 200, 500]
+
+
+def spatial_error_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shale estimates with standard errors that allow for shocks shared by nearby counties."""
+    frames = StudyFrames(RawTables(spark, tables_dir))
+    panel = cut_lineage(frames.county_year_panel)
+    positions = inference.county_positions(frames.coded_capacity)
+    rows = inference.spatial_errors(inference.demeaned_cells(panel), positions, estimation.fit_county_year(panel), CUTOFFS_KM)
+    return spark.createDataFrame(rows, inference.SPATIAL_SCHEMA)
+
+
+def wild_bootstrap_pvalues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shale estimates with p-values that stay reliable when few counties have shale."""
+    panel = cut_lineage(StudyFrames(RawTables(spark, tables_dir)).county_year_panel)
+    rows = inference.wild_bootstrap(inference.demeaned_cells(panel), estimation.fit_county_year(panel))
+    return spark.createDataFrame(rows, inference.BOOTSTRAP_SCHEMA)
+
+
 def show_number(value: float | None, places: int, percent: bool = False) -> str | None:
     """``value`` with a fixed number of decimals, rounded once from its exact binary value."""
     if value is None:

@@ -192,20 +192,14 @@ def event_study_rows(panel: DataFrame, cutoff: int = CUTOFF_YEAR) -> list[tuple]
     rows = [(o, base, 0.0, None, None, None) for o in OUTCOMES]
     if not terms:
         return rows
-    by_year = panel.select(
-        UNIT,
-        TIME,
-        *OUTCOMES,
+    # The yearly columns are made from written cells: grouping by them would have Spark
+    # derive constraints between all of them, which takes hours from a dozen years on.
+    cells = cut_lineage(stack_outcomes(panel, OUTCOMES, UNIT, TIME, ["shale_index"]))
+    by_year = cells.select(
+        *[c for c in cells.columns if c != "shale_index"],
         *[F.when(F.col(TIME) == y, F.col("shale_index")).otherwise(0.0).alias(name) for name, y in terms.items()],
     )
-    fit = fit_two_way(
-        stack_outcomes(by_year, OUTCOMES, UNIT, TIME, list(terms)),
-        y="y",
-        regressors=list(terms),
-        unit=UNIT,
-        time=TIME,
-        by=["dep_var"],
-    )
+    fit = fit_two_way(by_year, y="y", regressors=list(terms), unit=UNIT, time=TIME, by=["dep_var"])
     for group in fit.groups:
         for term in group.terms:
             stats = _term_stats(group, term, COUNTY_YEAR) if term.determined else (None,) * 4

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from plantpanel.functions.codes import with_canonical_code, zero_fill
 from plantpanel.functions.numbers import parse_number
@@ -78,26 +79,97 @@ def figure_versions(generation: DataFrame) -> DataFrame:
     )
 
 
+def with_known_plant(df: DataFrame) -> DataFrame:
+    """Rows with a canonical plant code, without those that have none or a pooled one."""
+    coded = with_canonical_code(df, "facilid", what="plant code")
+    return coded.where(F.col("facilid").isNotNull() & ~F.col("facilid").isin(*POOLED_PLANTS))
+
+
+def capacity_in_force(generation: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Each plant's monthly generation with the capacity last reported for a year before it.
+
+    A report needs at least one number; its capacity adds up all sources of the
+    plant's rows of that year, repeated rows once.  It is in force from the next
+    year until the year of the following report, so each month meets one report at
+    most, and none from its own year or later.
+    """
+    sources = [parse_number(source_column(k)) for k in range(1, 13)]
+    reported = (
+        with_known_plant(capacity.distinct())
+        .select(
+            "facilid",
+            F.col("year").cast("int").alias("report_year"),
+            F.coalesce(*sources).isNotNull().alias("_number"),
+            sum(F.coalesce(s, F.lit(0.0)) for s in sources).alias("_mw"),
+        )
+        .groupBy("facilid", "report_year")
+        .agg(F.sum("_mw").alias("capacity_mw"), F.max("_number").alias("_number"))
+        .where(F.col("_number") & F.col("report_year").isNotNull())
+    )
+    following = F.lead("report_year").over(Window.partitionBy("facilid").orderBy("report_year"))
+    reports = reported.select(F.col("facilid").alias("_plant"), "report_year", "capacity_mw", following.alias("_until"))
+    monthly = (
+        figure_versions(with_known_plant(generation))
+        .groupBy("facilid", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+        .agg(F.sum("latest_net_generation_mwh").alias("net_generation_mwh"))
+    )
+    in_force = (
+        (F.col("facilid") == F.col("_plant"))
+        & (F.col("year") > F.col("report_year"))
+        & (F.col("_until").isNull() | (F.col("year") <= F.col("_until")))
+    )
+    return monthly.join(reports, in_force, "left").select(
+        "facilid", "year", "month", "net_generation_mwh", "report_year", "capacity_mw"
+    )
+
+
+def outage_spells(generation: DataFrame) -> DataFrame:
+    """The months in which a plant stood still, from one month with generation to the next.
+
+    A plant runs in a month if one of its figures for it is above 0.  Months without
+    rows, and with figures that are missing, zero or negative, are part of an
+    outage.  What comes before a plant's first running month or after its last one
+    isn't.  ``n_reported`` counts an outage's months that have a figure.
+    """
+    value = F.col("latest_net_generation_mwh")
+    months = (
+        figure_versions(with_known_plant(generation).where("month between 1 and 12"))
+        .groupBy("facilid", (F.col("year") * 12 + F.col("month") - 1).cast("long").alias("_month"))
+        .agg(F.coalesce(F.max(value > 0), F.lit(False)).alias("_runs"), F.count(value).alias("_figures"))
+    )
+    in_order = Window.partitionBy("facilid").orderBy("_month")
+    counted = months.withColumn("_reported", F.count(F.when(F.col("_figures") > 0, 1)).over(in_order)).where("_runs")
+    ends = counted.withColumns({"_next": F.lead("_month").over(in_order), "_next_reported": F.lead("_reported").over(in_order)})
+    first, last = F.col("_month") + 1, F.col("_next") - 1
+
+    def part(month: Column, name: str) -> list[Column]:
+        return [F.floor(month / 12).cast("int").alias(f"{name}_year"), (F.pmod(month, F.lit(12)) + 1).cast("int").alias(f"{name}_month")]
+
+    return ends.where(last >= first).select(
+        "facilid",
+        *part(first, "start"),
+        *part(last, "end"),
+        (last - first + 1).alias("n_months"),
+        # The running month that ends the outage has a figure too.
+        (F.col("_next_reported") - F.col("_reported") - 1).alias("n_reported"),
+    )
+
+
 def capacity_factors(capacity: DataFrame, generation: DataFrame) -> DataFrame:
     """Generation of each plant, year and source as a share of what its capacity could give.
 
     Plants without a code and pooled codes are left out.  The hours are those of
     the months that have a figure; without any, generation and factor are NULL.
     """
-
-    def known(df: DataFrame) -> DataFrame:
-        coded = with_canonical_code(df, "facilid", what="plant code")
-        return coded.where(F.col("facilid").isNotNull() & ~F.col("facilid").isin(*POOLED_PLANTS))
-
     installed = (
-        known(capacity.distinct())
+        with_known_plant(capacity.distinct())
         .select("facilid", F.col("year").cast("int").alias("year"), _source_capacity())
         .groupBy("facilid", "year", "source")
         .agg(F.sum("capacity_mw").alias("capacity_mw"))
         .where(F.col("capacity_mw") > 0)
     )
     source = F.create_map(*[F.lit(v) for pair in FUEL_SOURCES.items() for v in pair])[F.col("fuel_code")]
-    figures = figure_versions(known(generation.where(F.col("fuel_code").isin(*FUEL_SOURCES))))
+    figures = figure_versions(with_known_plant(generation.where(F.col("fuel_code").isin(*FUEL_SOURCES))))
     monthly = (
         figures.where(F.col("latest_net_generation_mwh").isNotNull())
         .groupBy("facilid", "year", source.alias("source"), "month")

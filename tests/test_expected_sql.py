@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from plantpanel.jobs import audits, records, runs, study
+from plantpanel.jobs import audits, extensions, records, runs, study
 from plantpanel.jobs import expected_sql as sql
 
 CASES = {
@@ -44,6 +44,8 @@ CASES = {
     "geocode_generation": (study.geocode_generation, sql.CODED_GENERATION),
     "attach_shale_scores": (study.attach_shale_scores, sql.SCORED_CAPACITY),
     "county_year_panel": (study.county_year_panel, sql.COUNTY_YEAR_PANEL),
+    "capacity_in_force": (extensions.capacity_in_force, sql.CAPACITY_IN_FORCE),
+    "plant_outage_spells": (extensions.plant_outage_spells, sql.PLANT_OUTAGE_SPELLS),
     "generation_study_run": (runs.generation_study_run, sql.CODED_GENERATION),
     "csv_sink_roundtrip": (runs.csv_sink_roundtrip, sql.CODED_CAPACITY),
     "generation_geocode_stream": (runs.generation_geocode_stream, sql.CODED_GENERATION),

@@ -8,12 +8,13 @@ from collections import Counter
 import pytest
 
 from conftest import data_dir
-from plantpanel.jobs import study
+from plantpanel.jobs import extensions, study
 from plantpanel.operators.pvalues import normal_two_sided, student_t_two_sided
 from plantpanel.plans.estimation import MODEL_TITLES
 from plantpanel.plans.panels import OUTCOMES
 from plantpanel.plans.pipeline import StudyFrames
 from plantpanel.sources.tables import RawTables
+from test_extensions import _dense_event_study
 from test_fixed_effects import _dense
 
 
@@ -105,3 +106,14 @@ def test_sample_without_the_pooled_county(spark, tables, panels):
     for r in study.county_year_did_dropped(spark, tables).collect():
         estimate, _ = _expected(_sample(rows, r["dep_var"]), nested=False)
         assert (r["coef_shale_post"], r["se"], r["t"], r["pval"]) == pytest.approx(estimate, rel=1e-6)
+
+
+def test_event_study_over_all_years(spark, tables, panels):
+    found = {(r["dep_var"], r["year"]): (r["coef"], r["se"]) for r in extensions.shale_event_study(spark, tables).collect()}
+    years = {r["year"] for r in panels[0]}
+    assert len(years) == 22 and len(found) == 3 * len(years)
+    for outcome in OUTCOMES:
+        rows = [(r["fips_5"], r["year"], r["shale_index"], r[outcome]) for r in panels[0] if r[outcome] is not None]
+        for year, expected in _dense_event_study(rows, 2009).items():
+            if found[outcome, year][0] is not None:
+                assert found[outcome, year] == pytest.approx(expected, rel=1e-5)
