@@ -60,6 +60,41 @@ def test_text_after_empty_and_custom_elements_stays(page, text):
     assert main_text(page, Weights()) == text
 
 
+_STORY = "<h1>A head line</h1><p>This is the text of an article that goes on for some words.</p><p>It ends in a second paragraph.</p>"
+_TOLD = "A head line This is the text of an article that goes on for some words. It ends in a second paragraph."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<nav><a>Home</a></nav><form id="aspnetForm"><div>{}</div><p class="notice">Mind this</p></form><footer>(c)</footer>',
+        '<header><h1>Site</h1></header><form><nav><a>Home</a></nav><div>{}</div></form>',
+        '<div class="layout sidebar-right"><article>{}</article><div class="sidebar">Words at the side</div></div>',
+        '<div class="header-fixed"><div>{}</div></div>',
+        '<div class="site menu-closed"><ul class="menu"><li><a>One</a></li></ul><main>{}</main></div>',
+        '<div class="search-result-content">{}</div>',
+        '<div>{}</div><form><p>Leave your name and address here so that we can write to you some day.</p></form>',
+        '<div class="post">{}</div><div class="sidebar"><p>' + "Many words at the side. " * 30 + "</p></div>",
+        '<article>{}</article><section id="comments">' + "<article><p>I read this text with joy and will come back.</p></article>" * 9 + "</section>",
+    ],
+)
+def test_wrappers_keep_the_article_and_furniture_goes(page):
+    assert main_text(f"<body class='has-sidebar'>{page.format(_STORY)}</body>", Weights()) == _TOLD
+
+
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        ("<div class=notice>A notice stands here for all to read</div><p>End.</p>", "End."),
+        ("<ul><li><a href=a>First source of the text</a><li><a href=b>Second source of the text</a></ul>", "First source of the text Second source of the text"),
+        ("<p class='social-policy'>New social policy.</p><aside>Buy this</aside>", "New social policy."),
+        ("<div class=head><h2>Part two</h2></div><p>More.</p>", "Part two More."),
+    ],
+)
+def test_small_parts_of_an_article_stay(inner, text):
+    assert main_text(f"<nav><a>Home</a></nav><article>{_STORY}{inner}</article><footer>(c)</footer>", Weights()) == f"{_TOLD} {text}"
+
+
 def test_main_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a b</p>"), (1, "u", "<p>a b</p>"), (2, None, None)], "page_id long, url string, html string")
     rows = extract_main_text(pages).collect()
