@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpanel.jobs import audits, records, study
-from plantpanel.plans import counties, estimation, inference, plants
+from plantpanel.plans import counties, estimation, inference, plants, poisson
 from plantpanel.plans.geocoding import without_markers
 from plantpanel.plans.pipeline import StudyFrames
 from plantpanel.session import cut_lineage
@@ -81,6 +81,12 @@ def wild_bootstrap_pvalues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, inference.BOOTSTRAP_SCHEMA)
 
 
+def poisson_capacity_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shale effect on capacity in per cent, by a model that suits counties without a fuel."""
+    panel = cut_lineage(StudyFrames(RawTables(spark, tables_dir)).county_year_panel)
+    return spark.createDataFrame(poisson.poisson_rows(panel), poisson.POISSON_SCHEMA)
+
+
 def show_number(value: float | None, places: int, percent: bool = False) -> str | None:
     """``value`` with a fixed number of decimals, rounded once from its exact binary value."""
     if value is None:
