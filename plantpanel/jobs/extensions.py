@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpanel.jobs import audits, records, study
-from plantpanel.plans import counties, estimation, inference, plants, poisson
-from plantpanel.plans.geocoding import without_markers
+from plantpanel.functions.codes import with_canonical_code
+from plantpanel.operators.joins import lookup_join
+from plantpanel.plans import counties, estimation, inference, plants, poisson, synthetic
+from plantpanel.plans.geocoding import plant_counties, without_markers
 from plantpanel.plans.pipeline import StudyFrames
 from plantpanel.session import cut_lineage
 from plantpanel.sources.tables import RawTables
@@ -87,6 +89,28 @@ def poisson_capacity_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(poisson.poisson_rows(panel), poisson.POISSON_SCHEMA)
 
 
+def synthetic_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exposed county's capacity beside that of a mix of counties without shale."""
+    return synthetic.synthetic_controls(cut_lineage(StudyFrames(RawTables(spark, tables_dir)).county_year_panel))
+
+
+def shale_spillover_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The effects of a county's shale and of its neighbours' on capacity, apart and together."""
+    return spark.createDataFrame(estimation.spillover_rows(county_adjacency_panel(spark, tables_dir)), estimation.SPILLOVER_SCHEMA)
+
+
+def shale_generation_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shale effect on what counties generate from coal, gas, wind and solar.
+
+    Every reported figure counts once, at its latest version, in each county of its plant.
+    """
+    frames = StudyFrames(RawTables(spark, tables_dir))
+    figures = plants.figure_versions(with_canonical_code(frames.raw.generation_records, "facilid", what="plant code"))
+    placed = lookup_join(figures, plant_counties(frames.raw.plant_locations, frames.county_lookup), ["facilid"], null_safe=True)
+    panel = cut_lineage(estimation.generation_panel(placed, frames.county_scores))
+    return spark.createDataFrame(estimation.generation_rows(panel), estimation.GENERATION_SCHEMA)
+
+
 def show_number(value: float | None, places: int, percent: bool = False) -> str | None:
     """``value`` with a fixed number of decimals, rounded once from its exact binary value."""
     if value is None:

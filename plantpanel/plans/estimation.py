@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantpanel.operators.fixed_effects import FixedEffectsFit, fit_two_way, stack_outcomes, stack_sums
+from plantpanel.operators.joins import lookup_join
 from plantpanel.operators.singletons import PruneReport, prune_singletons, restrict_to_cells
 from plantpanel.plans.panels import CUTOFF_YEAR, OUTCOMES, REGRESSORS, treatment_columns
 from plantpanel.session import cut_lineage
@@ -207,6 +208,62 @@ def event_study_rows(panel: DataFrame, cutoff: int = CUTOFF_YEAR) -> list[tuple]
     return rows
 
 
+SPILLOVER_SCHEMA = "dep_var string, term string, coef double, se double, t double, pval double"
+
+
+def spillover_rows(panel: DataFrame) -> list[tuple]:
+    """The effects of a county's own shale, of its neighbours', and of both together on each outcome.
+
+    ``panel`` has ``shale_post`` and ``neighbor_shale_post``.  Their sum is estimated
+    by a second form of the same model, in which it is itself a coefficient, so its
+    standard error allows for how the two vary together.
+    """
+    own, near = F.col("shale_post"), F.col("neighbor_shale_post")
+    cells = cut_lineage(stack_outcomes(panel, OUTCOMES, UNIT, TIME, ["shale_post", "neighbor_shale_post"]))
+    forms = F.array(F.struct(F.lit("apart").alias("form"), own.alias("a"), near.alias("b")), F.struct(F.lit("total").alias("form"), (own - near).alias("a"), near.alias("b")))
+    fit = fit_two_way(
+        cells.select("dep_var", UNIT, TIME, "n_rows", "y", "y_ss", F.inline(forms)),
+        y="y",
+        regressors=["a", "b"],
+        unit=UNIT,
+        time=TIME,
+        by=["dep_var", "form"],
+    )
+    names = {("apart", "a"): "shale_post", ("apart", "b"): "neighbor_shale_post", ("total", "b"): "total"}
+    return [
+        (g.key[0], names[g.key[1], t.term], *(_term_stats(g, t, COUNTY_YEAR) if t.determined else (None,) * 4))
+        for g in fit.groups
+        for t in g.terms
+        if (g.key[1], t.term) in names
+    ]
+
+
+GENERATION_SCHEMA = "dep_var string, n_obs long, coef_shale_post double, se double, t double, pval double"
+#: Outcomes of the generation panel and the fuel codes that each adds up.
+GENERATION_OUTCOMES = {"gen_coal": ("BIT", "SUB", "LIG"), "gen_gas": ("NG",), "gen_re": ("WND", "SUN")}
+
+
+def generation_panel(figures: DataFrame, scores: DataFrame) -> DataFrame:
+    """County-year generation by outcome with the treatment columns, from figures with their county.
+
+    ``figures`` holds fips_5, year, fuel_code and latest_net_generation_mwh; those
+    without a county are left out.  ``scores`` are the county scores.
+    """
+    value = F.coalesce("latest_net_generation_mwh", F.lit(0.0))
+    sums = figures.where(F.col(UNIT).isNotNull()).groupBy(UNIT, F.col(TIME).cast("int").alias(TIME)).agg(
+        *[F.sum(F.when(F.col("fuel_code").isin(*fuels), value).otherwise(0.0)).alias(o) for o, fuels in GENERATION_OUTCOMES.items()]
+    )
+    return treatment_columns(lookup_join(sums, scores, [UNIT]))
+
+
+def generation_rows(panel: DataFrame) -> list[tuple]:
+    """Rows of ``GENERATION_SCHEMA``: the estimates of the county-year model on a generation panel."""
+    outcomes = list(GENERATION_OUTCOMES)
+    fit = fit_two_way(stack_outcomes(panel, outcomes, UNIT, TIME, REGRESSORS), y="y", regressors=REGRESSORS, unit=UNIT, time=TIME, by=["dep_var"])
+    sizes = {g.key[0]: g.n_obs for g in fit.groups}
+    return [(row[0], sizes[row[0]], *row[1:]) for row in summary_rows(fit, COUNTY_YEAR)]
+
+
 def _term_stats(group, term, preset: Preset):
     if term.omitted:
         return None, None, None, None

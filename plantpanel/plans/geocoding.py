@@ -133,6 +133,16 @@ def geocode(located: DataFrame, lookup: DataFrame, *, null_state_matches: bool =
     )
 
 
+def plant_counties(plant_locations: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(facilid, fips_5): the distinct counties in which generation records of each plant are placed.
+
+    A plant has one row for each code of its directory rows, NULL for those that
+    match no county.
+    """
+    coded = geocode(directory(plant_locations), lookup, null_state_matches=False)
+    return coded.select(F.col("Plant_Code").alias("facilid"), zero_fill("FIPS_state_county_5digit").alias("fips_5")).distinct()
+
+
 def county_scores(shale_scores: DataFrame) -> DataFrame:
     """County x play scores collapsed to one row per zero-filled county code.
 
