@@ -387,3 +387,14 @@ SELECT r.facilid, CAST((r.m + 1) // 12 AS INTEGER) AS start_year, CAST((r.m + 1)
        following - r.m - 1 AS n_months, count(i.m) AS n_reported
 FROM running r LEFT JOIN months i ON i.facilid = r.facilid AND i.m > r.m AND i.m < following AND i.reported
 WHERE following > r.m + 1 GROUP BY r.facilid, r.m, following"""
+
+GENERATION_PANEL_UPKEEP = f"""
+WITH coded AS ({CODED_GENERATION}), dated AS (
+  SELECT *, max(received_at) OVER (PARTITION BY {_FIGURE}) AS last_at FROM coded
+), figures AS (
+  SELECT {_FIGURE}, max(net_generation_mwh) FILTER (received_at IS NOT DISTINCT FROM last_at) AS mwh,
+         unnest(list_distinct(list(coalesce({zfill('FIPS_state_county_5digit')}, '')))) AS fips_5
+  FROM dated GROUP BY {_FIGURE}
+)
+SELECT nullif(fips_5, '') AS fips_5, year, fuel_code, sum(mwh) AS net_generation_mwh, count(*) AS n_figures
+FROM figures GROUP BY ALL"""

@@ -18,7 +18,7 @@ from plantpanel.sources import csv, stata
 from plantpanel.sources.staging import StageStore, new_id
 from plantpanel.sources.tables import RawTables
 from plantpanel.streaming.records import capacity_panel_stream as _capacity_panel_stream
-from plantpanel.streaming.records import geocode_generation_stream
+from plantpanel.streaming.records import generation_upkeep_stream, geocode_generation_stream
 
 
 def capacity_study_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,6 +45,11 @@ def capacity_panel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _capacity_panel_stream(spark, tables_dir, root)
 
 
+def generation_panel_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream generation records into county-year generation by fuel, corrections replacing what they correct."""
+    return generation_upkeep_stream(spark, tables_dir, f"{job_folder(spark, 'generation_panel_upkeep')}/{new_id()}")
+
+
 CODED_CAPACITY_TYPES = {"year": T.IntegerType(), "Longitude": T.DoubleType(), "Latitude": T.DoubleType()}
 
 

@@ -21,7 +21,7 @@ from plantpanel.plans.estimation import COUNTY_YEAR, PLANT_LEVEL
 from plantpanel.plans.pipeline import StudyFrames
 from plantpanel.plans.plants import POOLED_PLANTS
 from plantpanel.session import cut_lineage, job_folder
-from plantpanel.sources import stata
+from plantpanel.sources import csv, stata
 from plantpanel.sources.staging import StageStore
 from plantpanel.sources.tables import RawTables
 
@@ -162,12 +162,15 @@ def county_year_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plant_level_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the plant-level panel as Stata shards (with a manifest) and return it."""
+    """Write the plant-level panel, and a copy that Stata imports, and return it.
+
+    The copy is CSV under names that Stata allows, written by Spark, so it can be on
+    any storage and have any size.
+    """
     store = _store(spark, "plant_level_panel")
     store.write("plant_level_panel", _frames(spark, tables_dir).plant_level_panel)
     panel = store.read("plant_level_panel")
-    shards = f"{store.root}/stata/run={store.run_id}"
-    store.write("plant_level_panel_stata_manifest", stata.write_stata_shards(panel, shards))
+    store.write("plant_level_panel_for_stata", stata.export_frame(panel), format="csv", options=csv.WRITE_OPTIONS)
     return panel
 
 

@@ -12,6 +12,11 @@
   (bounded by counties x years).  Each micro-batch publishes the complete,
   updated panel as a new committed snapshot; old years update whenever their
   rows arrive.
+* ``generation_upkeep_stream``: generation records are added to a store of reported
+  figures, partitioned by year.  Each micro-batch then publishes the panel of the
+  years it touched anew, from the latest version of every figure.  So a correction
+  replaces what it corrects, whichever arrives first, and years without new
+  records are neither read nor written.
 
 Static sides are built once per query start; the lookups are broadcast behind
 the same row-count check as the batch jobs.
@@ -22,10 +27,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plantpanel.plans import crosswalk, geocoding, panels
-from plantpanel.sources.staging import StageStore
+from plantpanel.functions.codes import with_canonical_code
+from plantpanel.operators.joins import lookup_join
+from plantpanel.plans import crosswalk, geocoding, panels, plants
+from plantpanel.session import cut_lineage
+from plantpanel.sources.staging import StageStore, new_id
 from plantpanel.sources.tables import CAPACITY_RECORDS, GENERATION_RECORDS, RawTables
 
 PANEL_STAGE = "county_year_panel"
@@ -123,3 +132,61 @@ def capacity_panel_stream(
     if query.exception() is not None:
         raise query.exception()
     return store.read(PANEL_STAGE)
+
+
+def start_generation_upkeep(
+    raw: RawTables, root: str, files_per_batch: int | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Start the stream that keeps county-year generation by fuel under ``root`` current.
+
+    A batch that is repeated after a failure adds the same figures again, which
+    changes nothing, and publishes its years again.
+    """
+    lookup = crosswalk.county_name_lookup(
+        crosswalk.state_crosswalk(raw.code_sheet_rows), crosswalk.county_crosswalk(raw.code_sheet_rows)
+    )
+    counties = cut_lineage(geocoding.plant_counties(raw.plant_locations, lookup))
+    columns = [*plants.FIGURE_KEY, "net_generation_mwh", "received_at"]
+    figures, panel = f"{root}/figures", f"{root}/panel"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        years = [r["year"] for r in batch.select("year").distinct().collect()]
+        if not years:
+            return
+        batch.write.mode("append").partitionBy("year").parquet(figures)
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(figures).where(F.col("year").isin(years))
+        placed = lookup_join(plants.figure_versions(stored), counties, ["facilid"], null_safe=True)
+        current = placed.groupBy("fips_5", "year", "fuel_code").agg(
+            F.sum("latest_net_generation_mwh").alias("net_generation_mwh"), F.count(F.lit(1)).alias("n_figures")
+        )
+        current.withColumn("written", F.lit(new_id())).write.mode("append").partitionBy("year").parquet(panel)
+
+    stream = with_canonical_code(_record_stream(raw, GENERATION_RECORDS, files_per_batch).select(*columns), "facilid", what="plant code")
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+GENERATION_PANEL = "fips_5 string, year int, fuel_code string, net_generation_mwh double, n_figures long, written string"
+
+
+def current_generation_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The panel under ``root`` as last published: of each year the newest version."""
+    published = spark.read.schema(GENERATION_PANEL).parquet(f"{root}/panel")
+    newest = published.groupBy("year").agg(F.max("written").alias("written"))
+    current = published.join(F.broadcast(newest), ["year", "written"], "left_semi")
+    return current.select(*[c for c in published.columns if c != "written"])
+
+
+def generation_upkeep_stream(
+    spark: SparkSession, tables_dir: str, root: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Take in every generation record file that has arrived and return the current panel.
+
+    Reusing ``root`` resumes from the saved progress.
+    """
+    query = start_generation_upkeep(RawTables(spark, tables_dir), root, files_per_batch)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return current_generation_panel(spark, root)

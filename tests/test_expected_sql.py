@@ -49,6 +49,7 @@ CASES = {
     "generation_study_run": (runs.generation_study_run, sql.CODED_GENERATION),
     "csv_sink_roundtrip": (runs.csv_sink_roundtrip, sql.CODED_CAPACITY),
     "generation_geocode_stream": (runs.generation_geocode_stream, sql.CODED_GENERATION),
+    "generation_panel_upkeep": (runs.generation_panel_upkeep, sql.GENERATION_PANEL_UPKEEP),
     "capacity_panel_stream": (runs.capacity_panel_stream, sql.COUNTY_YEAR_PANEL),
 }
 

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import TABLES, assert_same_rows
 from plantpanel.jobs import expected_sql as sql
-from plantpanel.streaming.records import capacity_panel_stream, geocode_generation_stream
+from plantpanel.streaming.records import capacity_panel_stream, generation_upkeep_stream, geocode_generation_stream
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +67,19 @@ def test_generation_stream_resumes(spark, arriving):
     final = geocode_generation_stream(spark, arriving, root)
     expected = _duck(arriving).sql(sql.CODED_GENERATION).fetchall()
     assert_same_rows(final.collect(), expected)
+
+
+def test_generation_upkeep_ends_with_the_batch_result_in_any_order(spark, tables_dir, arriving):
+    folder = tempfile.mkdtemp(prefix="plantpanel-upkeep-")
+    for t in TABLES:
+        if t not in ("capacity_records", "generation_records"):
+            spark.read.parquet(f"{tables_dir}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+    # The last wave comes first and once more at the end, so corrections arrive before what they correct.
+    root = tempfile.mkdtemp(prefix="plantpanel-upkeep-root-")
+    for waves in ([2, 1], [0, 2]):
+        for i in waves:
+            rows = spark.read.parquet(os.path.join(arriving, "waves", "generation_records", f"wave{i}"))
+            rows.coalesce(1).write.mode("append").parquet(f"{folder}/generation_records.parquet")
+        final = generation_upkeep_stream(spark, folder, root, files_per_batch=1)
+    assert_same_rows(final.collect(), _duck(folder).sql(sql.GENERATION_PANEL_UPKEEP).fetchall())
+    assert_same_rows(generation_upkeep_stream(spark, folder, root).collect(), final.collect())
