@@ -175,7 +175,7 @@ def current_generation_panel(spark: SparkSession, root: str) -> DataFrame:
     published = spark.read.schema(GENERATION_PANEL).parquet(f"{root}/panel")
     newest = published.groupBy("year").agg(F.max("written").alias("written"))
     current = published.join(F.broadcast(newest), ["year", "written"], "left_semi")
-    return current.select(*[c for c in published.columns if c != "written"])
+    return current.select("fips_5", "year", "fuel_code", "net_generation_mwh", "n_figures")
 
 
 def generation_upkeep_stream(
