@@ -6,7 +6,6 @@ from plantpanel.functions.codes import (
     code_by_type,
     compose_code,
     format_code,
-    integer_text,
     pad_keep_right,
     with_canonical_code,
     zero_fill,
@@ -30,7 +29,6 @@ __all__ = [
     "code_by_type",
     "compose_code",
     "format_code",
-    "integer_text",
     "log_index",
     "null_to_blank",
     "pad_keep_right",

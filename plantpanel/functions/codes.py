@@ -39,7 +39,8 @@ def _canonical_from_stripped(s: Column, what: str) -> Column:
     exact = (
         F.when(significant == "", F.lit("0"))
         .when(zeros < 0, F.raise_error(F.concat(F.lit(f"fractional {what}: '"), s, F.lit("'"))))
-        .when(zeros <= _MOST_ZEROS, F.concat(F.when(sign == "-", "-").otherwise(""), significant, F.repeat(F.lit("0"), zeros.cast("int"))))
+        .when(zeros > _MOST_ZEROS, F.raise_error(F.concat(F.lit(f"{what} too large to write out: '"), s, F.lit("'"))))
+        .otherwise(F.concat(F.when(sign == "-", "-").otherwise(""), significant, F.repeat(F.lit("0"), zeros.cast("int"))))
     )
     return (
         F.when(s.rlike(_PLAIN_INTEGER), plain)
@@ -56,7 +57,7 @@ def canonical_code(c: Column | str, what: str = "code") -> Column:
     job, because silently truncating it would merge two different plants.
     Plain integers are handled with string operations; only exponents and
     fractions need the digits and the power of ten, also read as text, so no
-    length is rounded (with over 1,000 zeros to write out the code is NULL).  On large tables prefer
+    length is rounded (one with over 1,000 zeros to write out fails the job).  On large tables prefer
     ``with_canonical_code``, which evaluates the trimmed text once per row.
     """
     return _canonical_from_stripped(strip_outer_ws(_col(c)), what)
@@ -89,11 +90,6 @@ def zero_fill(c: Column | str, width: int = 5) -> Column:
     return F.when(s.isNotNull(), F.concat(sign, F.lpad(body, target, "0")))
 
 
-def integer_text(c: Column | str) -> Column:
-    """An integer-valued number written in plain decimal digits; NULL stays NULL."""
-    return _col(c).cast("bigint").cast("string")
-
-
 def format_code(c: Column | str, width: int = 5) -> Column:
     """A numeric code as a zero-padded whole number: 1001.0 -> '01001'. NULL stays NULL."""
     x = _col(c).cast("double")

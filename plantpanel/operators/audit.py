@@ -13,21 +13,26 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+def _null_value(c: Column) -> Column:
+    """1 if a NULL is present, else 0, also without rows."""
+    return F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
+
+
 def distinct_with_null(c: Column | str) -> Column:
     """Exact number of distinct values, counting NULL as one more value when present."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.count_distinct(c) + F.max(c.isNull().cast("int"))
+    return F.count_distinct(c) + _null_value(c)
 
 
-def approx_distinct_with_null(c: Column | str, rsd: float = 0.01) -> Column:
+def approx_distinct_with_null(c: Column | str, rsd: float = 0.005) -> Column:
     """HyperLogLog++ estimate of distinct values, NULL counted as one value.
 
-    With ``rsd = 0.01`` the relative standard error is 1%, so the estimate is
-    within 3% of the exact figure with high probability; the sketch is a few
-    kilobytes per group however many rows are read.
+    With ``rsd = 0.005`` the relative standard error is half a per cent, so the
+    estimate is practically always within 3% of the exact figure; the sketch is some
+    tens of kilobytes per group however many rows are read.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return (F.approx_count_distinct(c, rsd) + F.max(c.isNull().cast("int"))).cast("double")
+    return (F.approx_count_distinct(c, rsd) + _null_value(c)).cast("double")
 
 
 def match_counts(marker: str) -> list[Column]:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
-from typing import Callable, Iterable, Sequence
+from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpanel.functions.text import null_to_blank
@@ -24,15 +24,10 @@ def require_columns(df: DataFrame, columns: Sequence[str], table: str = "table")
     present = set(df.columns)
     for c in columns:
         if c not in present:
-            raise MissingColumnError(f"expected column '{c}' not found in {table}")
+            raise MissingColumnError(f"{table} has no column {c!r}; it has: {', '.join(df.columns)}")
     return df
 
 
-def map_columns(df: DataFrame, columns: Iterable[str], fn: Callable[[Column], Column]) -> DataFrame:
-    """Apply one expression to each listed column in a single projection."""
-    return df.withColumns({c: fn(F.col(c)) for c in columns})
-
-
 def drop_blank_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows whose listed columns are all empty text or NULL."""
     all_blank = reduce(lambda a, b: a & b, [null_to_blank(c) == "" for c in columns])
