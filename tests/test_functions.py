@@ -168,11 +168,11 @@ def test_codes_and_numbers_are_exact(spark):
     def value(of, text):
         return spark.createDataFrame([(text,)], "x string").select(of(F.col("x"))).first()[0]
 
-    codes = {"1e25": "1" + "0" * 25, "12.50e1": "125", "-3e2": "-300", "0e-9": "0", "0.00": "0", "1e99999": None, "7e0\n": "7"}
+    codes = {"1e25": "1" + "0" * 25, "12.50e1": "125", "-3e2": "-300", "0e-9": "0", "0.00": "0", "7e0\n": "7"}
     assert {c: value(canonical_code, c) for c in codes} == codes
-    for fractional in ("1e-20", "7.00000000000000000001", "12.5"):
+    for impossible in ("1e-20", "7.00000000000000000001", "12.5", "1e99999"):
         with pytest.raises(PySparkException):
-            value(canonical_code, fractional)
+            value(canonical_code, impossible)
     assert [value(parse_number, x) for x in ("1e400", "12\n", " 1,200.5 ")] == [None, None, 1200.5]
     assert value(strip_spaces, " abc \n") == "abc \n"
 
