@@ -7,10 +7,12 @@ into common buckets.
 
 Sets, not documents, are compared: exact copies share one.  In each bucket every
 set is compared with one hub, the member that meets the most other sets over all
-its buckets.  Where that leaves a cluster in several parts, each set outside the
-largest part is compared with the whole cluster, in blocks.  No link between
-different sets of a cluster is missed, yet a large group of copies costs about
-one comparison a member.
+its buckets.  Where that leaves a cluster in several parts, the cluster is first split by
+rare shingles: two linked sets share one of their rarest, so sets that have only
+common passages in common come apart.  Then each set outside the largest part is
+compared with what is left of its cluster, in blocks.  No link between different
+sets of a cluster is missed, yet a large group of copies costs about one
+comparison a member, and shared passages cost none.
 """
 
 from __future__ import annotations
@@ -36,6 +38,12 @@ _SCALE = mix(_FLIP) | np.uint64(1)
 #: Sets of a cluster that one task compares with each other.
 _BLOCK = 512
 _BROADCAST_ROWS = 1_000_000
+#: Shingles are counted in 2**20 slots by their hash, 8 MB however many there are.
+_SLOT_BITS = 20
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
 
 def _signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -100,6 +108,45 @@ def _full_sets(shingle: int):
     return full_sets
 
 
+def _flat(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's sets fall into each slot."""
+    counts = np.zeros(1 << _SLOT_BITS, np.int64)
+    for batch in batches:
+        slots, n = np.unique(_slots(_flat(batch.column("shingles"))), return_counts=True)
+        counts[slots] += n
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _rarest(percent: int, counts):
+    """The shingles of each set of which any linked set holds at least one.
+
+    A linked set holds at least ``percent`` per cent of a set's n shingles.  With
+    all shingles in one order, the first common one is among the first n + 1 minus
+    that number in both sets.  Any order is right; by rarity, few sets meet.
+    """
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = _flat(batch.column("shingles"))
+            sizes = batch.column("shingles").value_lengths().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingles, counts.value[_slots(shingles)], row))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            first = place <= (sizes - (percent * sizes.astype(np.int64) + 99) // 100)[row]
+            rows = pa.array(row[first])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(rows), batch.column("cluster").take(rows), pa.array(shingles[order][first].view(np.int64))],
+                ["node", "cluster", "shingle"],
+            )
+
+    return rarest
+
+
 def _block_links(percent: int):
     """Links between the outlying sets and all sets of one block pair."""
 
@@ -124,16 +171,35 @@ def _block_links(percent: int):
     return links
 
 
-def _links_outside(nodes: DataFrame, stars: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _main_parts(placed: DataFrame) -> DataFrame:
+    """The largest part of each cluster that has several, with its size and the cluster's."""
+    sizes = placed.groupBy("cluster", "part").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("cluster").agg(F.max_by("part", "n").alias("main"), F.sum("n").alias("size"), F.max("n").alias("largest"))
+    return cut_lineage(main.filter("largest < size"))
+
+
+def _split_clusters(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``placed`` (node, cluster, part) with clusters split where no set shares a rare shingle with the rest."""
+    spark = placed.sparkSession
+    full = placed.join(sets, "node")
+    counts = np.zeros(1 << _SLOT_BITS, np.int64)
+    found = full.select("shingles").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    rarest = _rarest(percent, spark.sparkContext.broadcast(counts))
+    rare = cut_lineage(full.select("node", "cluster", "shingles").mapInArrow(rarest, "node long, cluster long, shingle long"))
+    hubs = rare.groupBy("cluster", "shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last")
+    meets = rare.join(hubs, ["cluster", "shingle"]).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    return cut_lineage(placed.drop("cluster").join(components(meets).withColumnRenamed("root", "cluster"), "node"))
+
+
+def _links_outside(stars: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of the sets that the hubs left outside the largest part of their cluster."""
     clusters, parts = components(stars), components(links)
     placed = cut_lineage(
         clusters.withColumnRenamed("root", "cluster").join(parts, "node", "left").select("node", "cluster", F.coalesce("root", "node").alias("part"))
     )
-    main = placed.groupBy("cluster", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("cluster").agg(
-        F.max_by("part", "n").alias("main"), F.sum("n").alias("size"), F.max("n").alias("largest")
-    )
-    main = cut_lineage(main.filter("largest < size"))
+    placed = _split_clusters(cut_lineage(placed.join(_main_parts(placed).select("cluster"), "cluster")), sets, percent)
+    main = _main_parts(placed)
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / _BLOCK))
     outer_blocks = F.ceil((F.col("size") - F.col("largest")) / _BLOCK)
     split = placed.join(main, "cluster").withColumn("every_block", block).withColumn("outer_block", F.pmod(F.xxhash64("node"), outer_blocks))
@@ -188,7 +254,7 @@ def near_duplicates(documents: DataFrame, *, shingle: int = 5, percent: int = 80
         .filter(100 * common >= percent * (F.size("x") + F.size("y") - common))
         .select("a", "b")
     )
-    roots = components(links.unionByName(_links_outside(nodes, stars, links, sets, percent)))
+    roots = components(links.unionByName(_links_outside(stars, links, sets, percent)))
     placed = cut_lineage(nodes.select("node", "doc").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     smallest = placed.groupBy("root").agg(F.min("doc").alias("component_id"))
     named = cut_lineage(placed.join(smallest, "root").select("node", "component_id"))

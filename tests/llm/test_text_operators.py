@@ -252,6 +252,28 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i + 10: (len(sets[i]), g + 10, g == i) for i, g in enumerate(group)}
 
 
+def test_documents_that_share_passages_are_linked_only_if_alike(spark):
+    rng = np.random.default_rng(8)
+    shared, texts = _words(60, 11), []
+    for i in range(150):  # half of every text is the same; each text has copies with more and more changes
+        own = _words(60, 100 + i)
+        for changes in range(0, 8, 2 + i % 5):
+            copy = shared + own
+            for at in rng.integers(0, len(copy), changes):
+                copy[at] = f"x{rng.integers(1e6)}"
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle=3, percent=85)
+    assert 150 < len(set(group)) < len(texts)
+    assert [r["component_id"] for r in rows.orderBy("doc_id").collect()] == group
+
+
 def test_one_row_of_each_copy_stays(spark):
     text = " ".join(_words(60, 1))
     rows = [(1, text, "a", 0.1), (1, text, "a", 0.1), (2, text + " end", "b", None), (3, None, None, None), (1, "quite another text", "a", 0.2)]
