@@ -1,9 +1,11 @@
 """Find training documents that hold test items, whole or edited.
 
-All word n-grams of the items are seeds, however many documents hold them, so an
-item is found in each of its copies.  Where at least two seeds of an item fall on
-about the same diagonal of a document, and enough of the item's words are there,
-the item is aligned with that part of the document (Smith-Waterman over words).
+Pairs of neighbouring words are the seeds.  An item that still scores half its
+length after words were changed or left out keeps a third of its pairs, so even one
+of which every third word is changed is found.  Each item's pairs that are commonest in the
+documents don't seed: fewer than the copies must keep, so no copy is missed for that.
+Where enough of the others fall on about the same diagonal of a document, the
+item is aligned with that part of it (Smith-Waterman over words).
 
 Items are broadcast in blocks of ``block`` items, so that a large collection of
 tests takes more passes, not more memory.
@@ -11,18 +13,19 @@ tests takes more passes, not more memory.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpanel.llm.batches import bound_batches
 from plantpanel.llm.words import ALPHANUMERIC, ngram_hashes, text_slices, word_hashes
 
-_N = 3
+_N = 2
 
 
 def align(item: np.ndarray, text: np.ndarray, edit: float = 0.5) -> tuple[float, int]:
@@ -39,14 +42,25 @@ def align(item: np.ndarray, text: np.ndarray, edit: float = 0.5) -> tuple[float,
     return best, last
 
 
+def intact_pairs(words: int, least: float) -> int:
+    """How many word pairs an item keeps if it scores ``least`` after changes and omissions; at least 3, if it has them.
+
+    With e words changed, 1.5 e is at most (1 - least) of the words, and each costs two pairs.
+    """
+    return max(min(3, words - 1), math.ceil(words * (4 * least - 1) / 3 - 1))
+
+
 class _Seeds:
-    """Word n-grams of a block of items, sorted by hash, with their item and place."""
+    """Word pairs of a block of items, sorted by hash, with their item and place."""
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[tuple], least: float = 0.5):
         self.ids = [i for i, _ in items]
         hashes, bounds = word_hashes(pa.array([t for _, t in items], pa.string()), ALPHANUMERIC)
         self.words = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        grams = [ngram_hashes(w, _N) for w in self.words]
+        self.sizes = np.diff(bounds)
+        self.needed = np.array([intact_pairs(int(n), least) for n in self.sizes], np.int64)
+        # Items of under three words match nothing.
+        grams = [ngram_hashes(w, _N) if len(w) > 2 else w[:0] for w in self.words]
         item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         place = np.concatenate([np.zeros(0, int), *[np.arange(len(g)) for g in grams]])
         self.gram, rank = np.unique(np.concatenate([hashes[:0], *grams]), return_inverse=True)
@@ -54,14 +68,28 @@ class _Seeds:
         self.item, self.place = item[order], place[order]
         self.rank_item = rank[order] * len(items) + self.item
 
+    def ranks(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``grams`` that hold a pair of an item, and the pair's number in ``gram``."""
+        rank = np.minimum(np.searchsorted(self.gram, grams), len(self.gram) - 1)
+        at = np.flatnonzero(self.gram[rank] == grams)
+        return at, rank[at]
+
+    def keep_rare(self, counts: np.ndarray) -> None:
+        """Drop each item's commonest pairs: half of those that a copy keeps beyond the least number."""
+        common = np.maximum(0, self.needed - 3) // 2
+        order = np.lexsort((self.place, -counts[self.rank_item // len(self.ids)], self.item))
+        item = self.item[order]
+        kept = np.sort(order[np.arange(len(item)) - np.searchsorted(item, item) >= common[item]])
+        self.item, self.place, self.rank_item = self.item[kept], self.place[kept], self.rank_item[kept]
+        self.needed = self.needed - common
+
     def hits(self, grams: np.ndarray, most: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions in ``grams`` and the matching seed, for every match.
 
         More than ``most`` matches come in parts, each with all matches of its items.
         """
-        rank = np.minimum(np.searchsorted(self.gram, grams), len(self.gram) - 1)
-        at = np.flatnonzero(self.gram[rank] == grams)
-        first = rank[at] * len(self.ids)
+        at, rank = self.ranks(grams)
+        first = rank * len(self.ids)
         parts = [(0, len(self.ids))]
         while parts:
             begin, end = parts.pop()
@@ -82,21 +110,47 @@ def _documents(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
         yield begin, words, bounds, ngram_hashes(words, _N)
 
 
-def _aligned(words: np.ndarray, at: np.ndarray, own: np.ndarray, places: np.ndarray, least: float) -> tuple[float, int] | None:
-    """The item's best alignment near places that share a diagonal, if it scores at least ``least`` of its length."""
+def _count_pairs(spark: SparkSession, texts: DataFrame, seeds: _Seeds) -> np.ndarray:
+    """How often the documents hold each pair of the items; one number a pair reaches the driver."""
+    known = spark.sparkContext.broadcast(seeds)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(known.value.gram), np.int64)
+        for batch in batches:
+            for _, _, _, grams in _documents(batch.column("text")):
+                pairs, n = np.unique(known.value.ranks(grams)[1], return_counts=True)
+                counts[pairs] += n
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["pair", "n"])
+
+    found = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(seeds.gram), np.int64)
+    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _dense_parts(seeds: _Seeds, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Text, item, first and last diagonal wherever enough of an item's pairs lie on diagonals close together."""
+    order = np.lexsort((diagonal, item, text))
+    text, item, diagonal = text[order], item[order], diagonal[order]
+    last = np.arange(len(text)) + seeds.needed[item] - 1
+    end = np.minimum(last, len(text) - 1)
+    near = (last == end) & (text[end] == text) & (item[end] == item) & (diagonal[end] - diagonal <= seeds.sizes[item])
+    start = np.flatnonzero(near)
+    for part in np.split(start, np.flatnonzero(start[1:] > end[start[:-1]]) + 1):
+        if len(part):
+            yield int(text[part[0]]), int(item[part[0]]), int(diagonal[part[0]]), int(diagonal[end[part[-1]]])
+
+
+def _aligned(words: np.ndarray, own: np.ndarray, first: int, last: int, least: float) -> tuple[float, int] | None:
+    """The item's best alignment near diagonals ``first`` to ``last``, if it scores at least ``least`` of its length."""
     slack = 2 + len(own) // 4
-    order = np.argsort(at - places, kind="stable")
-    diagonal = (at - places)[order]
-    best = (0.0, -1)
-    for run in np.split(diagonal, np.flatnonzero(np.diff(diagonal) > slack) + 1):
-        if len(run) >= min(2, len(own) - _N + 1):
-            begin = max(0, int(run[0]) - slack)
-            part = words[begin : int(run[-1]) + len(own) + slack]
-            if np.isin(own, part).sum() < least * len(own):
-                continue  # no alignment scores more than the item's words that are there
-            score, last = align(own, part)
-            best = max(best, (score / len(own), begin + last))
-    return best if best[0] >= least else None
+    begin = max(0, first - slack)
+    part = words[begin : last + len(own) + slack]
+    if np.isin(own, part).sum() < least * len(own):
+        return None  # no alignment scores more than the item's words that are there
+    score, end = align(own, part)
+    return (score / len(own), begin + end) if score >= least * len(own) else None
 
 
 def find_contaminated(documents: DataFrame, items: DataFrame, *, least: float = 0.5, block: int = 20_000) -> DataFrame:
@@ -117,9 +171,10 @@ def find_contaminated(documents: DataFrame, items: DataFrame, *, least: float =
     found = []
     for part in range(parts):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else items
-        seeds = _Seeds([(r["item_id"], r["text"]) for r in own.collect()])
+        seeds = _Seeds([(r["item_id"], r["text"]) for r in own.collect()], least)
         if not len(seeds.gram):
             continue
+        seeds.keep_rare(_count_pairs(spark, texts, seeds))
         known = spark.sparkContext.broadcast(seeds)
 
         def search(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
@@ -131,15 +186,11 @@ def find_contaminated(documents: DataFrame, items: DataFrame, *, least: float =
                         text = np.searchsorted(bounds, at, "right") - 1
                         inside = at + _N <= bounds[text + 1]
                         at, seed, text = at[inside], seed[inside], text[inside]
-                        order = np.lexsort((seeds.item[seed], text))
-                        at, seed, text = at[order], seed[order], text[order]
-                        item = seeds.item[seed]
-                        for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(text) | np.diff(item)) + 1):
-                            if len(group):
-                                i, t = int(item[group[0]]), int(text[group[0]])
-                                hit = _aligned(words[bounds[t] : bounds[t + 1]], at[group] - bounds[t], seeds.words[i], seeds.place[seed[group]], least)
-                                if hit:
-                                    rows.append((begin + t, seeds.ids[i], *hit))
+                        diagonal = at - bounds[text] - seeds.place[seed]
+                        for t, i, first, last in _dense_parts(seeds, text, seeds.item[seed], diagonal):
+                            hit = _aligned(words[bounds[t] : bounds[t + 1]], seeds.words[i], first, last, least)
+                            if hit:
+                                rows.append((begin + t, seeds.ids[i], *hit))
                 number, item_id, similarity, last = zip(*rows) if rows else ((),) * 4
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from plantpanel.llm import ppm, warc
-from plantpanel.llm.decontaminate import _Seeds, find_contaminated
+from plantpanel.llm.decontaminate import _Seeds, align, find_contaminated
 from plantpanel.llm.filters import drop_contaminated, drop_near_duplicates
 from plantpanel.llm.license_scan import scan_licenses
 from plantpanel.llm.lm_score import score_texts
@@ -218,6 +218,28 @@ def test_edited_items_are_found_however_many_documents_hold_them(spark):
     assert min(found.values()) >= 0.5 and found[0, 0] == pytest.approx(0.7, abs=0.02)
 
 
+def test_edited_items_match_alignment_of_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    items = [[f"w{x}" for x in rng.integers(0, 300, n)] for n in (3, 5, 9, 14, 25, 40, 60)]
+    texts = [[f"x{i}" if i % 3 == 2 else w for i, w in enumerate(items[5])]]
+    for own in items[2:] * 12:  # a share of the words is changed, left out or followed by a new one
+        edit, share, copy = rng.integers(0, 3), rng.uniform(0, 0.5), []
+        for word in own:
+            hit = rng.random() < share
+            if edit == 2 or not hit:
+                copy.append(word)
+            if edit != 1 and hit:
+                copy.append(f"w{rng.integers(0, 300)}")
+        texts.append([f"w{x}" for x in rng.integers(0, 300, 50)] + copy + [f"w{x}" for x in rng.integers(0, 300, 50)])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in find_contaminated(docs, rows).collect()}
+    scores = {(d, i): align(np.array(own), np.array(text))[0] / len(own) for d, text in enumerate(texts) for i, own in enumerate(items)}
+    wanted = {pair for pair, score in scores.items() if score >= 0.5 and len(items[pair[1]]) > 8}
+    assert (0, 5) in found and found.keys() <= {pair for pair, score in scores.items() if score >= 0.5}
+    assert len(wanted & found.keys()) >= 0.98 * len(wanted) > 30
+
+
 def test_matches_in_parts_are_all_matches():
     seeds = _Seeds([(i, f"same words here and {i} more") for i in range(9)])
     grams = np.concatenate([seeds.gram, seeds.gram[::-1], np.arange(5, dtype=np.uint64)])
