@@ -15,16 +15,18 @@ def components(edges: DataFrame) -> DataFrame:
     and contracts the graph to those ids until no edge is left.  With ids in
     random order the graph shrinks by a constant factor a round, so that long
     chains take few rounds too.  Ids are 64-bit hashes; the root is one of them.
+    Parallel edges stay, as each round's partial minima absorb them before the
+    shuffle; removing them would take a shuffle of its own.
     """
     steps = []
-    left = cut_lineage(edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    left = cut_lineage(edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     while not left.isEmpty():
         ends = left.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("a").alias("near")), F.struct(F.col("b").alias("node"), F.col("a").alias("near")))))
         step = cut_lineage(ends.groupBy("node").agg(F.min("near").alias("root")))
         steps.append(step)
         a, b = step.toDF("a", "ra"), step.toDF("b", "rb")
         left = cut_lineage(
-            left.join(a, "a").join(b, "b").filter("ra != rb").select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct()
+            left.join(a, "a").join(b, "b").filter("ra != rb").select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b"))
         )
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("a").alias("root")).limit(0)

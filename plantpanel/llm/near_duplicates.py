@@ -192,9 +192,9 @@ def _split_clusters(placed: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return cut_lineage(placed.drop("cluster").join(components(meets).withColumnRenamed("root", "cluster"), "node"))
 
 
-def _links_outside(stars: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_outside(stars: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of the sets that the hubs left outside the largest part of their cluster."""
-    clusters, parts = components(stars), components(links)
+    clusters = components(stars)
     placed = cut_lineage(
         clusters.withColumnRenamed("root", "cluster").join(parts, "node", "left").select("node", "cluster", F.coalesce("root", "node").alias("part"))
     )
@@ -254,8 +254,13 @@ def near_duplicates(documents: DataFrame, *, shingle: int = 5, percent: int = 80
         .filter(100 * common >= percent * (F.size("x") + F.size("y") - common))
         .select("a", "b")
     )
-    roots = components(links.unionByName(_links_outside(stars, links, sets, percent)))
-    placed = cut_lineage(nodes.select("node", "doc").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    parts = components(links)
+    own, other = parts.toDF("a", "part_a"), parts.toDF("b", "part_b")
+    between = cut_lineage(_links_outside(stars, parts, sets, percent)).join(own, "a", "left").join(other, "b", "left")
+    joined = components(between.select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")))
+    placed = nodes.select("node", "doc").join(parts.toDF("node", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    placed = placed.join(joined.toDF("part", "root"), "part", "left").select("node", "doc", F.coalesce("root", "part").alias("root"))
+    placed = cut_lineage(placed)
     smallest = placed.groupBy("root").agg(F.min("doc").alias("component_id"))
     named = cut_lineage(placed.join(smallest, "root").select("node", "component_id"))
     return signed.join(named, "node", "left").select(
