@@ -30,6 +30,7 @@ from plantpanel.session import cut_lineage, work_root
 _DICTIONARY_FRAME = 0x184D2A5D
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ = 1 << 18
+_BROADCAST_ROWS = 1_000_000
 _URL_SAFE = "%/:=&?~#+!$,;'@()*[]"
 
 
@@ -132,6 +133,24 @@ def train_dictionary(pages: DataFrame, *, sample: int = 500, size: int = 1 << 15
     return zstandard.train_dictionary(size, texts).as_bytes()
 
 
+def _with_revisits(rows: DataFrame, least: int) -> DataFrame:
+    """``rows`` (page_id, payload, digest) with refers_to: the page that a copy of at least ``least`` bytes refers to.
+
+    Repeated digests are sent to the rows while they are few.  Beyond that, copies are
+    found by page and digest alone, and payloads are then dealt by both, so that a
+    page with very many copies doesn't fill one task.
+    """
+    known = rows.filter(F.length("payload") >= least).select("page_id", "digest")
+    copies = known.groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    copies = cut_lineage(copies.filter("n > 1 and first is not null").select("digest", "first"))
+    other = ~F.col("page_id").eqNullSafe(F.col("first"))
+    if copies.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(copies), "digest", "left").withColumn("refers_to", F.when(other, F.col("first")))
+    revisits = known.join(copies, "digest").filter(other).select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), F.col("first").alias("refers_to"))
+    same = F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest"))
+    return rows.join(cut_lineage(revisits.distinct()), same, "left")
+
+
 def write_archives(pages: DataFrame, folder: str, *, least_revisit: int = 1_000, archive_bytes: int = 1 << 26) -> DataFrame:
     """Archive every page (page_id, url, html) under ``folder``, which all executors must share.
 
@@ -144,10 +163,7 @@ def write_archives(pages: DataFrame, folder: str, *, least_revisit: int = 1_000,
     bound_batches(pages.sparkSession)
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", html.alias("payload")).withColumn("digest", F.unhex(F.sha1("payload")))
-    copies = rows.filter(F.length("payload") >= least_revisit).groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    copies = cut_lineage(copies.filter("n > 1").select("digest", "first"))
-    refers = F.when(F.coalesce(F.col("page_id") != F.col("first"), F.col("first").isNotNull()), F.col("first"))
-    rows = rows.join(copies, "digest", "left").select("page_id", "url", "payload", refers.alias("refers_to"))
+    rows = _with_revisits(rows, least_revisit).select("page_id", "url", "payload", "refers_to")
     dictionary = train_dictionary(pages)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import re
 from collections import Counter
@@ -303,3 +304,26 @@ def test_one_row_of_each_copy_stays(spark):
     assert kept.columns == ["doc_id", "text", "source", "score"]
     texts = [r["text"] for r in kept.collect()]
     assert len(texts) == 3 and None in texts and "quite another text" in texts
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_archived_copies_equal_a_plain_search(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(warc, "_BROADCAST_ROWS", broadcast_rows)
+    # Made-up pages: one page with many copies, one repeated row, page ids missing or used twice, short copies.
+    common, rare = "<p>common</p>" * 100, "<p>rare</p>" * 100
+    pages = [(i, None, common) for i in range(40)] + [(50, "http://a.example/", rare), (51, None, rare), (51, None, rare)]
+    pages += [(None, None, rare), (39, None, "once" * 300), (60, None, "short"), (61, None, "short"), (62, None, None)]
+    pages += [(None, None, "nameless" * 200)] * 2
+    largest = {}
+    for page_id, _, html in pages:
+        if page_id is not None and len(html or "") >= 1_000:
+            largest[html] = max(page_id, largest.get(html, page_id))
+    expected = []
+    for page_id, _, html in pages:
+        first = largest.get(html)
+        refers_to = None if first == page_id else first
+        payload = (html or "").encode()
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), "response" if refers_to is None else "revisit", refers_to))
+    archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), warc.archive_folder(spark))
+    found = [tuple(r) for r in warc.read_archives(archives, payloads=False).collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
