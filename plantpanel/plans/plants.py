@@ -7,6 +7,8 @@ does not double a plant.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -15,6 +17,7 @@ from plantpanel.functions.codes import with_canonical_code, zero_fill
 from plantpanel.functions.numbers import parse_number
 from plantpanel.plans.geocoding import CAPACITY_COLUMNS
 from plantpanel.plans.panels import source_column
+from plantpanel.session import tasks_for
 
 #: Plant codes that collect the estimates of many small producers.
 POOLED_PLANTS = ("99999",)
@@ -42,19 +45,20 @@ def _source_capacity() -> Column:
     )
 
 
-def figure_versions(generation: DataFrame) -> DataFrame:
+def figure_versions(generation: DataFrame, tasks: int | None = None, by: Sequence[str] = FIGURE_KEY) -> DataFrame:
     """One row per reported figure, with its number of versions and the latest of them.
 
     ``generation`` holds canonical plant codes.  The latest version has the
     greatest ``received_at``; among rows received at that instant the greatest
-    non-NULL value counts.  Rows are shuffled once, by the figure's key; the three
-    aggregations after that keep only numbers and timestamps, so they hash
-    instead of sorting the table.
+    non-NULL value counts.  Rows are shuffled once, by the figure's key or the part
+    of it named in ``by``, which later steps can share, to ``tasks`` partitions (by
+    default as many as ``generation`` needs); the three aggregations after that keep
+    only numbers and timestamps, so they hash instead of sorting the table.
     """
     value = "net_generation_mwh"
     values = (
         generation.select(*FIGURE_KEY, value, "received_at")
-        .repartition(*FIGURE_KEY)
+        .repartition(tasks or tasks_for(generation), *by)
         .groupBy(*FIGURE_KEY, value)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -161,15 +165,17 @@ def capacity_factors(capacity: DataFrame, generation: DataFrame) -> DataFrame:
     Plants without a code and pooled codes are left out.  The hours are those of
     the months that have a figure; without any, generation and factor are NULL.
     """
+    key, tasks = ["facilid", "year", "source"], tasks_for(generation)
     installed = (
         with_known_plant(capacity.distinct())
         .select("facilid", F.col("year").cast("int").alias("year"), _source_capacity())
-        .groupBy("facilid", "year", "source")
+        .repartition(tasks, *key)
+        .groupBy(*key)
         .agg(F.sum("capacity_mw").alias("capacity_mw"))
         .where(F.col("capacity_mw") > 0)
     )
     source = F.create_map(*[F.lit(v) for pair in FUEL_SOURCES.items() for v in pair])[F.col("fuel_code")]
-    figures = figure_versions(with_known_plant(generation.where(F.col("fuel_code").isin(*FUEL_SOURCES))))
+    figures = figure_versions(with_known_plant(generation.where(F.col("fuel_code").isin(*FUEL_SOURCES))), tasks, ["facilid"])
     monthly = (
         figures.where(F.col("latest_net_generation_mwh").isNotNull())
         .groupBy("facilid", "year", source.alias("source"), "month")
@@ -179,7 +185,7 @@ def capacity_factors(capacity: DataFrame, generation: DataFrame) -> DataFrame:
     produced = monthly.groupBy("facilid", F.col("year").cast("int").alias("year"), "source").agg(
         F.sum("_mwh").alias("net_generation_mwh"), F.sum(month_hours).alias("hours")
     )
-    return installed.join(produced, ["facilid", "year", "source"], "left").select(
+    return installed.join(produced.repartition(tasks, *key), key, "left").select(
         "facilid",
         "year",
         "source",
