@@ -97,6 +97,7 @@ def capacity_in_force(generation: DataFrame, capacity: DataFrame) -> DataFrame:
     year until the year of the following report, so each month meets one report at
     most, and none from its own year or later.
     """
+    tasks = tasks_for(generation)
     sources = [parse_number(source_column(k)) for k in range(1, 13)]
     reported = (
         with_known_plant(capacity.distinct())
@@ -106,6 +107,7 @@ def capacity_in_force(generation: DataFrame, capacity: DataFrame) -> DataFrame:
             F.coalesce(*sources).isNotNull().alias("_number"),
             sum(F.coalesce(s, F.lit(0.0)) for s in sources).alias("_mw"),
         )
+        .repartition(tasks, "facilid")
         .groupBy("facilid", "report_year")
         .agg(F.sum("_mw").alias("capacity_mw"), F.max("_number").alias("_number"))
         .where(F.col("_number") & F.col("report_year").isNotNull())
@@ -113,7 +115,7 @@ def capacity_in_force(generation: DataFrame, capacity: DataFrame) -> DataFrame:
     following = F.lead("report_year").over(Window.partitionBy("facilid").orderBy("report_year"))
     reports = reported.select(F.col("facilid").alias("_plant"), "report_year", "capacity_mw", following.alias("_until"))
     monthly = (
-        figure_versions(with_known_plant(generation))
+        figure_versions(with_known_plant(generation), tasks, ["facilid"])
         .groupBy("facilid", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
         .agg(F.sum("latest_net_generation_mwh").alias("net_generation_mwh"))
     )

@@ -14,6 +14,7 @@ from plantpanel.sources.tables import RawTables
 JOBS = [
     extensions.plant_capacity_factors,
     records.generation_corrections,
+    extensions.capacity_in_force,
 ]
 
 
