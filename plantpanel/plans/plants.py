@@ -139,7 +139,7 @@ def outage_spells(generation: DataFrame) -> DataFrame:
     """
     value = F.col("latest_net_generation_mwh")
     months = (
-        figure_versions(with_known_plant(generation).where("month between 1 and 12"))
+        figure_versions(with_known_plant(generation).where("month between 1 and 12"), tasks_for(generation), ["facilid"])
         .groupBy("facilid", (F.col("year") * 12 + F.col("month") - 1).cast("long").alias("_month"))
         .agg(F.coalesce(F.max(value > 0), F.lit(False)).alias("_runs"), F.count(value).alias("_figures"))
     )

@@ -15,6 +15,7 @@ JOBS = [
     extensions.plant_capacity_factors,
     records.generation_corrections,
     extensions.capacity_in_force,
+    extensions.plant_outage_spells,
 ]
 
 
