@@ -16,6 +16,7 @@ JOBS = [
     records.generation_corrections,
     extensions.capacity_in_force,
     extensions.plant_outage_spells,
+    runs.generation_panel_upkeep,
 ]
 
 
