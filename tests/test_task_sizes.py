@@ -17,6 +17,7 @@ JOBS = [
     extensions.capacity_in_force,
     extensions.plant_outage_spells,
     runs.generation_panel_upkeep,
+    extensions.shale_generation_effects,
 ]
 
 
