@@ -50,6 +50,13 @@ def test_two_trimming_rules(spark):
     assert _apply(spark, ["  a b \t", " c "], strip_spaces) == ["a b \t", "c"]
 
 
+def test_outer_whitespace_is_trimmed_without_a_pattern(spark):
+    outer = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+    assert _apply(spark, [f"{outer}a{outer}b{outer}", outer, "\u200bc", None], strip_outer_ws) == [f"a{outer}b", "", "\u200bc", None]
+    # A pattern would be searched for at every character of every row.
+    assert "regexp" not in str(strip_outer_ws("name"))
+
+
 def test_zero_fill(spark):
     assert _apply(spark, ["1001", "123456", "-12", "", None, " 42 "], zero_fill) == [
         "01001", "123456", "-0012", "00000", None, "00042",
