@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantpanel.functions.codes import with_canonical_code
 from plantpanel.operators.joins import lookup_join
 from plantpanel.plans import crosswalk, geocoding, panels, plants
-from plantpanel.session import cut_lineage
+from plantpanel.session import cut_lineage, deal_by_value
 from plantpanel.sources.staging import StageStore, new_id
 from plantpanel.sources.tables import CAPACITY_RECORDS, GENERATION_RECORDS, RawTables
 
@@ -150,11 +150,11 @@ def start_generation_upkeep(
     figures, panel = f"{root}/figures", f"{root}/panel"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        years = [r["year"] for r in batch.select("year").distinct().collect()]
+        years = {r["year"]: r["n"] for r in batch.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}
         if not years:
             return
-        batch.write.mode("append").partitionBy("year").parquet(figures)
-        stored = batch.sparkSession.read.schema(batch.schema).parquet(figures).where(F.col("year").isin(years))
+        deal_by_value(batch, "year", years).write.mode("append").partitionBy("year").parquet(figures)
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(figures).where(F.col("year").isin(list(years)))
         placed = lookup_join(plants.figure_versions(stored), counties, ["facilid"], null_safe=True)
         current = placed.groupBy("fips_5", "year", "fuel_code").agg(
             F.sum("latest_net_generation_mwh").alias("net_generation_mwh"), F.count(F.lit(1)).alias("n_figures")
